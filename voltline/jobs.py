@@ -36,3 +36,87 @@ def monthly_yoy_by_fuel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def country_scorecard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Warehouse(spark, tables_dir)
     return growth.country_scorecard(w.registrations, w.countries)
+
+
+from voltline.plans import adoption, history, quality
+from voltline.session import run_dir
+from voltline.sources.sinks import write_table
+
+
+def monthly_by_fuel_job(spark, tables_dir):
+    w = Warehouse(spark, tables_dir)
+    return history.monthly_by_fuel(w.registrations, w.countries)
+
+
+def fuel_history_job(spark, tables_dir):
+    w = Warehouse(spark, tables_dir)
+    return history.fuel_history(w.registrations, w.countries)
+
+
+def fuel_mix_trend_job(spark, tables_dir):
+    w = Warehouse(spark, tables_dir)
+    return history.fuel_mix_trend(w.registrations, w.countries)
+
+
+def rolling_monthly_totals_job(spark, tables_dir):
+    w = Warehouse(spark, tables_dir)
+    return history.rolling_monthly_totals(w.registrations, w.countries)
+
+
+def peak_monthly_volume_job(spark, tables_dir):
+    w = Warehouse(spark, tables_dir)
+    return history.peak_monthly_volume(w.registrations, w.countries)
+
+
+def series_gaps_job(spark, tables_dir):
+    w = Warehouse(spark, tables_dir)
+    return history.series_gaps(w.registrations, w.countries)
+
+
+def bev_adoption_job(spark, tables_dir):
+    w = Warehouse(spark, tables_dir)
+    return adoption.bev_adoption(w.registrations, w.countries)
+
+
+def build_world_adoption_job(spark, tables_dir):
+    """Write the world series as a table and return it as read back."""
+    w = Warehouse(spark, tables_dir)
+    series = adoption.world_adoption(adoption.bev_adoption(w.registrations, w.countries))
+    path = f"{run_dir(spark, 'world_adoption')}/world_adoption"
+    write_table(series, path)
+    return spark.read.parquet(path)
+
+
+def bev_share_league_job(spark, tables_dir):
+    w = Warehouse(spark, tables_dir)
+    return adoption.bev_share_league(w.registrations, w.countries)
+
+
+def scan_supported_countries_job(spark, tables_dir):
+    w = Warehouse(spark, tables_dir)
+    return quality.scan_supported_countries(w.registrations, w.countries)
+
+
+def country_labels_job(spark, tables_dir):
+    return quality.country_labels(Warehouse(spark, tables_dir).countries)
+
+
+def freshness_report_job(spark, tables_dir):
+    regs = Warehouse(spark, tables_dir).registrations
+    return quality.freshness_report(regs, quality.default_as_of(regs))
+
+
+def fuel_label_audit_job(spark, tables_dir):
+    return quality.fuel_label_audit(Warehouse(spark, tables_dir).registrations)
+
+
+def repeated_row_report_job(spark, tables_dir):
+    return quality.repeated_row_report(Warehouse(spark, tables_dir).registrations)
+
+
+def distinct_makes_per_country_job(spark, tables_dir):
+    return quality.distinct_makes_per_country(Warehouse(spark, tables_dir).registrations)
+
+
+def approx_distinct_makes_job(spark, tables_dir):
+    return quality.approx_distinct_makes(Warehouse(spark, tables_dir).registrations)
