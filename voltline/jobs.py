@@ -2,14 +2,19 @@
 
 Every function here takes ``(spark, tables_dir)``, reads the tables it
 needs from ``tables_dir`` (``<name>.parquet``) and returns the result
-DataFrame.  Parameters take their documented defaults.
+DataFrame.  Parameters take their documented defaults; jobs that write a
+table write it into a fresh folder under the session's shared folder
+(``spark.checkpoint.dir``) and return it as read back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from voltline.plans import growth
+from voltline.plans import adoption, growth, history, makes, quality
+from voltline.session import run_dir
+from voltline.sources.sinks import write_table
 from voltline.sources.tables import Warehouse
 
 
@@ -38,11 +43,6 @@ def country_scorecard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return growth.country_scorecard(w.registrations, w.countries)
 
 
-from voltline.plans import adoption, history, quality
-from voltline.session import run_dir
-from voltline.sources.sinks import write_table
-
-
 def monthly_by_fuel_job(spark, tables_dir):
     w = Warehouse(spark, tables_dir)
     return history.monthly_by_fuel(w.registrations, w.countries)
@@ -120,3 +120,75 @@ def distinct_makes_per_country_job(spark, tables_dir):
 
 def approx_distinct_makes_job(spark, tables_dir):
     return quality.approx_distinct_makes(Warehouse(spark, tables_dir).registrations)
+
+
+def build_top_makers_job(spark, tables_dir):
+    """Write the top-makers summary partitioned by country; return it read back."""
+    summary = makes.build_top_makers(Warehouse(spark, tables_dir).registrations)
+    path = f"{run_dir(spark, 'top_makers')}/top_makers"
+    write_table(summary, path, partition_by=["country"])
+    return spark.read.parquet(path).select("country", "date", "make", "bev_sales",
+                                           "bev_percentage")
+
+
+def latest_top_makers_job(spark, tables_dir):
+    w = Warehouse(spark, tables_dir)
+    return makes.latest_top_makers(makes.build_top_makers(w.registrations), w.countries)
+
+
+def monthly_bev_make_ranks_job(spark, tables_dir):
+    regs = Warehouse(spark, tables_dir).registrations
+    return makes.monthly_bev_make_ranks(makes.build_top_makers(regs))
+
+
+def top_makes_by_volume_job(spark, tables_dir):
+    w = Warehouse(spark, tables_dir)
+    return makes.top_makes_by_volume(w.registrations, w.countries)
+
+
+def top_make_fuel_mix_job(spark, tables_dir):
+    w = Warehouse(spark, tables_dir)
+    return makes.top_make_fuel_mix(w.registrations, w.countries)
+
+
+def top_bev_make_series_job(spark, tables_dir):
+    w = Warehouse(spark, tables_dir)
+    return makes.top_bev_make_series(w.registrations, w.countries)
+
+
+def ever_top_make_series_job(spark, tables_dir):
+    w = Warehouse(spark, tables_dir)
+    return makes.ever_top_make_series(w.registrations, w.countries)
+
+
+def top_make_trend_job(spark, tables_dir):
+    w = Warehouse(spark, tables_dir)
+    return makes.top_make_trend(w.registrations, w.countries)
+
+
+def make_fuel_shares_job(spark, tables_dir):
+    w = Warehouse(spark, tables_dir)
+    return makes.make_fuel_shares(w.registrations, w.countries)
+
+
+def first_label_spellings(aliases: DataFrame) -> DataFrame:
+    """All spellings of the alphabetically first manufacturer label."""
+    first = aliases.agg(F.min("label")).scalar()
+    return aliases.where(F.col("label") == first).select(F.col("alias").alias("make"))
+
+
+def make_market_share_job(spark, tables_dir):
+    """BEV market share of the first manufacturer label, all its spellings."""
+    w = Warehouse(spark, tables_dir)
+    return makes.make_market_share(w.registrations, w.countries, fuel="BEV",
+                                   makes=first_label_spellings(w.make_aliases))
+
+
+def missing_countries_notice_job(spark, tables_dir):
+    w = Warehouse(spark, tables_dir)
+    return makes.missing_countries_notice(w.registrations, w.countries, w.make_aliases)
+
+
+def resolve_make_aliases_job(spark, tables_dir):
+    w = Warehouse(spark, tables_dir)
+    return makes.resolve_make_aliases(w.registrations, w.make_aliases)
