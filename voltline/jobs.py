@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltline.plans import adoption, growth, history, makes, quality
+from voltline.plans import adoption, forecast, growth, history, makes, quality
 from voltline.session import run_dir
 from voltline.sources.sinks import write_table
 from voltline.sources.tables import Warehouse
@@ -192,3 +192,29 @@ def missing_countries_notice_job(spark, tables_dir):
 def resolve_make_aliases_job(spark, tables_dir):
     w = Warehouse(spark, tables_dir)
     return makes.resolve_make_aliases(w.registrations, w.make_aliases)
+
+
+def _series(spark, tables_dir):
+    w = Warehouse(spark, tables_dir)
+    return w.registrations, forecast.adoption_series(w.registrations, w.countries)
+
+
+def s_curve_job(spark, tables_dir):
+    _, series = _series(spark, tables_dir)
+    return forecast.s_curve(series)
+
+
+def s_curve_backtest_job(spark, tables_dir):
+    """Every cut from 0 to 36 months, labelled from the data's run date."""
+    regs, series = _series(spark, tables_dir)
+    return forecast.s_curve_backtest(series, as_of=quality.default_as_of(regs))
+
+
+def backtest_error_summary_job(spark, tables_dir):
+    _, series = _series(spark, tables_dir)
+    return forecast.backtest_error_summary(series)
+
+
+def s_curve_nonlinear_job(spark, tables_dir):
+    _, series = _series(spark, tables_dir)
+    return forecast.s_curve_nonlinear(series)
