@@ -52,8 +52,10 @@ def month_name_date(year, month_name) -> Column:
 
 
 def period_date(path) -> Column:
-    """First day of the ``YYYY-MM`` period named in a landed file's path."""
-    ym = F.regexp_extract(_col(path), r"/(\d{4}-\d{2})[^/]*$", 1)
+    """First day of the ``YYYY-MM`` period named in a landed file's path,
+    either as the file name's prefix (``.../2024-02_1.xlsx``) or as its
+    folder (``.../2024-02/fetch-1.csv``)."""
+    ym = F.regexp_extract(_col(path), r"/(\d{4}-\d{2})(_[^/]*|/[^/]*)$", 1)
     return F.to_date(F.concat(ym, F.lit("-01")), "yyyy-MM-dd")
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltline.plans import adoption, forecast, growth, history, makes, quality
+from voltline.plans import adoption, forecast, growth, history, ingest, makes, quality
 from voltline.session import run_dir
 from voltline.sources.sinks import write_table
 from voltline.sources.tables import Warehouse
@@ -218,3 +218,19 @@ def backtest_error_summary_job(spark, tables_dir):
 def s_curve_nonlinear_job(spark, tables_dir):
     _, series = _series(spark, tables_dir)
     return forecast.s_curve_nonlinear(series)
+
+
+def wide_feed_bad_cells_job(spark, tables_dir):
+    return ingest.wide_feed_bad_cells(Warehouse(spark, tables_dir).csv_lines)
+
+
+def wide_csv_cells_job(spark, tables_dir):
+    return ingest.wide_csv_cells(Warehouse(spark, tables_dir).csv_lines)
+
+
+def load_wide_feed_job(spark, tables_dir):
+    """Load the landed snapshots into a fresh served table, for the month
+    after the newest landed snapshot; return the loaded rows."""
+    lines = Warehouse(spark, tables_dir).csv_lines
+    table = f"{run_dir(spark, 'wide_feed')}/monthly_registrations"
+    return ingest.load_wide_feed(spark, lines, table, ingest.landed_run_date(lines))

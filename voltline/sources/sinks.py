@@ -43,18 +43,21 @@ def replace_partitions(df: DataFrame, path: str, partition_by=("country",)) -> N
 
 
 def append_unique(spark: SparkSession, df: DataFrame, path: str, keys,
-                  schema) -> DataFrame:
+                  schema, stored_filter=None) -> DataFrame:
     """Append the rows of ``df`` whose key is not stored at ``path`` yet.
 
     Keys compare NULL equal to NULL, duplicates within ``df`` collapse, and
     stored rows are never changed.  The new rows are checkpointed before
     the write, so the returned DataFrame lists exactly what was appended
     (re-evaluating the plan after the append would find nothing new).
-    A rerun with the same input appends nothing.
+    A rerun with the same input appends nothing.  ``stored_filter`` limits
+    the stored rows the keys are compared with.
     """
     keys = list(keys)
     candidates = df.dropDuplicates(keys)
     stored = read_or_empty(spark, path, schema)
+    if stored_filter is not None:
+        stored = stored.where(stored_filter)
     new_rows = anti_join_null_safe(candidates, stored, keys).checkpoint()
     new_rows.write.mode("append").parquet(path)
     return new_rows
