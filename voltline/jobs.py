@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltline.plans import adoption, forecast, growth, history, ingest, makes, quality
+from voltline.plans import (adoption, forecast, growth, history, ingest, makes,
+                            publish, quality)
 from voltline.session import run_dir
 from voltline.sources.sinks import write_table
 from voltline.sources.tables import Warehouse
@@ -234,3 +235,17 @@ def load_wide_feed_job(spark, tables_dir):
     lines = Warehouse(spark, tables_dir).csv_lines
     table = f"{run_dir(spark, 'wide_feed')}/monthly_registrations"
     return ingest.load_wide_feed(spark, lines, table, ingest.landed_run_date(lines))
+
+
+def export_fuel_mix_csv_job(spark, tables_dir):
+    """One CSV per served country (window 3, shares) in a fresh folder."""
+    w = Warehouse(spark, tables_dir)
+    trend = history.fuel_mix_trend(w.registrations, w.countries, window=3, as_share=True)
+    return publish.export_fuel_mix_csv(spark, trend, run_dir(spark, "fuel_mix_csv"), 3)
+
+
+def publish_api_documents_job(spark, tables_dir):
+    w = Warehouse(spark, tables_dir)
+    summary = makes.build_top_makers(w.registrations)
+    return publish.publish_api_documents(spark, w.registrations, w.countries, summary,
+                                         run_dir(spark, "api_documents"))
