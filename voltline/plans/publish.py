@@ -57,6 +57,10 @@ def export_fuel_mix_csv(spark: SparkSession, trend: DataFrame, out_dir: str,
     return back.select(F.col("_metadata.file_name").alias("file_name"), *CSV_COLUMNS)
 
 
+def _field(name: str):
+    return lambda row: row[name]
+
+
 def to_column_json(df: DataFrame, cols, sort_keys, key: str = "country") -> DataFrame:
     """One ``{column: [values]}`` JSON document per ``key``, rows ordered by
     ``sort_keys`` (Columns; ascending).  Each document holds one country's
@@ -64,7 +68,7 @@ def to_column_json(df: DataFrame, cols, sort_keys, key: str = "country") -> Data
     view's grain, never by the raw data."""
     fields = [c.alias(f"__k{i}") for i, c in enumerate(sort_keys)] + [F.col(c) for c in cols]
     rows = df.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("rows"))
-    body = F.struct(*[F.transform("rows", lambda r, c=c: r[c]).alias(c) for c in cols])
+    body = F.struct(*[F.transform("rows", _field(c)).alias(c) for c in cols])
     return rows.select(key, F.to_json(body).alias("body"))
 
 
