@@ -56,7 +56,7 @@ def period_date(path) -> Column:
     either as the file name's prefix (``.../2024-02_1.xlsx``) or as its
     folder (``.../2024-02/fetch-1.csv``)."""
     ym = F.regexp_extract(_col(path), r"/(\d{4}-\d{2})(_[^/]*|/[^/]*)$", 1)
-    return F.to_date(F.concat(ym, F.lit("-01")), "yyyy-MM-dd")
+    return F.try_to_date(F.concat(ym, F.lit("-01")), "yyyy-MM-dd")
 
 
 def month_label(as_of, months_back) -> Column:
