@@ -17,6 +17,8 @@ REGISTRATIONS = StructType([
     StructField("loaded_at", TimestampNTZType(), True),
 ])
 FACT_COLUMNS = [f.name for f in REGISTRATIONS.fields]
+# The served fact table is stored partitioned by country.
+FACT_PARTITIONS = ["country"]
 
 # Registrations by make for countries whose fuel breakdown comes separately.
 MAKE_TOTALS = StructType([

@@ -43,7 +43,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by=("country",)) -> N
 
 
 def append_unique(spark: SparkSession, df: DataFrame, path: str, keys,
-                  schema, stored_filter=None) -> DataFrame:
+                  schema, stored_filter=None, partition_by=None) -> DataFrame:
     """Append the rows of ``df`` whose key is not stored at ``path`` yet.
 
     Keys compare NULL equal to NULL, duplicates within ``df`` collapse, and
@@ -51,7 +51,8 @@ def append_unique(spark: SparkSession, df: DataFrame, path: str, keys,
     the write, so the returned DataFrame lists exactly what was appended
     (re-evaluating the plan after the append would find nothing new).
     A rerun with the same input appends nothing.  ``stored_filter`` limits
-    the stored rows the keys are compared with.
+    the stored rows the keys are compared with; ``partition_by`` keeps the
+    table's partition layout.
     """
     keys = list(keys)
     candidates = df.dropDuplicates(keys)
@@ -59,5 +60,5 @@ def append_unique(spark: SparkSession, df: DataFrame, path: str, keys,
     if stored_filter is not None:
         stored = stored.where(stored_filter)
     new_rows = anti_join_null_safe(candidates, stored, keys).checkpoint()
-    new_rows.write.mode("append").parquet(path)
+    write_table(new_rows.select(*schema.fieldNames()), path, partition_by, mode="append")
     return new_rows
