@@ -249,3 +249,17 @@ def publish_api_documents_job(spark, tables_dir):
     summary = makes.build_top_makers(w.registrations)
     return publish.publish_api_documents(spark, w.registrations, w.countries, summary,
                                          run_dir(spark, "api_documents"))
+
+
+def make_label_market_share_job(spark, tables_dir):
+    w = Warehouse(spark, tables_dir)
+    return makes.make_label_market_share(w.registrations, w.countries, w.make_aliases)
+
+
+def make_totals_revisions_job(spark, tables_dir):
+    return quality.make_totals_revisions(Warehouse(spark, tables_dir).make_totals)
+
+
+def breakdown_overlap_check_job(spark, tables_dir):
+    w = Warehouse(spark, tables_dir)
+    return quality.breakdown_overlap_check(w.registrations, w.make_totals)

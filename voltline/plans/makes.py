@@ -368,3 +368,42 @@ SELECT r.country, r.date, r.fuel_type, coalesce(a.label, r.make) AS make, r.regi
        r.feed, r.loaded_at
 FROM monthly_registrations r LEFT JOIN make_aliases a ON r.make = a.alias
 """
+
+
+def make_label_market_share(regs: DataFrame, countries: DataFrame, aliases: DataFrame,
+                            window: int | None = 3, since=MAKE_SHARE_START) -> DataFrame:
+    """Every manufacturer label's smoothed share of each fuel's sales, all
+    spellings of a label together, for all make-reporting countries.
+
+    The same rules as :func:`make_market_share`, for every (label, fuel) at
+    once: fuel totals are summed once per (country, date, fuel) and joined
+    to the labels' partial sums, both small month-grain aggregates.
+    """
+    rows = served_rows(regs, countries, _MEASURE, need_makes=True, since=since).where(
+        F.col("fuel_type").isNotNull())
+    totals = sum_by(rows, ["country", "date", "fuel_type"], alias="total")
+    spelled = checked_broadcast(aliases.select(F.col("alias").alias("make"), "label"))
+    partials = sum_by(rows.join(spelled, "make"), ["label", "country", "date", "fuel_type"],
+                      alias="partial")
+    monthly = partials.join(totals, ["country", "date", "fuel_type"])
+    smoothed = rolling_mean(monthly, ["partial", "total"], window,
+                            keys=("label", "fuel_type", "country"))
+    return smoothed.select("label", "fuel_type", "country", "date",
+                           pct_share("partial", "total").alias("mkt_share"))
+
+
+MAKE_LABEL_MARKET_SHARE_SQL = f"""
+WITH r AS (SELECT * FROM ({_MAKE_COUNTRIES}) x
+           WHERE date >= DATE '2019-01-01' AND fuel_type IS NOT NULL),
+t AS (SELECT country, date, fuel_type, sum(registrations) AS total FROM r GROUP BY 1, 2, 3),
+p AS (SELECT a.label, r.country, r.date, r.fuel_type, sum(r.registrations) AS partial
+      FROM r JOIN make_aliases a ON r.make = a.alias GROUP BY 1, 2, 3, 4),
+m AS (SELECT p.*, t.total FROM p JOIN t USING (country, date, fuel_type)),
+w AS (SELECT label, fuel_type, country, date,
+             avg(partial) OVER win AS pm, avg(total) OVER win AS tm,
+             count(partial) OVER win AS np, count(total) OVER win AS nt
+      FROM m WINDOW win AS (PARTITION BY label, fuel_type, country ORDER BY date
+                            ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))
+SELECT label, fuel_type, country, date, pm / nullif(tm, 0) * 100 AS mkt_share
+FROM w WHERE np = 3 AND nt = 3
+"""
