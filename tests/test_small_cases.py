@@ -117,7 +117,7 @@ def test_ties_null_make_and_null_fuel(spark, small):
     _, countries = small
     regs = _facts(spark, [
         ("aa", "2024-01-01", "BEV", "Yarra", 10), ("aa", "2024-01-01", "BEV", "Xeno", 10),
-        ("aa", "2024-01-01", "BEV", None, 50), ("aa", "2024-01-01", None, "Xeno", 40),
+        ("aa", "2024-01-01", "BEV", None, 60), ("aa", "2024-01-01", None, "Xeno", 40),
         ("aa", "2023-01-01", "BEV", "Xeno", 5)])
     ranked = makes.top_makes_by_volume(regs, countries, k=2).collect()
     assert [(r.make, r.rank) for r in sorted(ranked, key=lambda r: r.rank)] == [(None, 1), ("Xeno", 2)]
@@ -125,7 +125,7 @@ def test_ties_null_make_and_null_fuel(spark, small):
     assert {r.make for r in mix} == {"Xeno"}
     assert {r.fuel_type: r.market_share for r in mix} == {"BEV": 20.0, None: 80.0}
     yoy = growth.latest_month_growth(regs, countries).collect()
-    assert [(r.fuel_type, r.total, r.share) for r in yoy] == [("BEV", 70.0, 70 / 110 * 100)]
+    assert [(r.fuel_type, r.total, r.share) for r in yoy] == [("BEV", 80.0, 80 / 120 * 100)]
     ranks = makes.monthly_bev_make_ranks(makes.build_top_makers(regs), k=1).collect()
     assert [(r.date.year, r.make) for r in sorted(ranks, key=lambda r: r.date)] == [
         (2023, "Xeno"), (2024, "Xeno")]
