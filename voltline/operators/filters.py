@@ -51,11 +51,7 @@ def drop_zero_counts(df: DataFrame, col: str = "registrations") -> DataFrame:
 
 def release_cutoff(as_of) -> Column:
     """First day of the month before ``as_of``'s month: the newest released month."""
-    return F.add_months(F.trunc(as_of_column(as_of), "month"), -1)
-
-
-def as_of_column(as_of) -> Column:
-    return as_date(as_of)
+    return F.add_months(F.trunc(as_date(as_of), "month"), -1)
 
 
 def release_gate(df: DataFrame, as_of, col: str = "date") -> DataFrame:

@@ -36,20 +36,6 @@ def rolling_mean(df: DataFrame, cols, window: int | None, keys=("country",),
     return out.where(full).drop(*[f"__n_{c}" for c in cols])
 
 
-def rolling_mean_strict(df: DataFrame, cols, window: int, keys=("country",),
-                        order: str = "date") -> DataFrame:
-    """Trailing mean per ``keys`` that keeps every row from the ``window``-th
-    on; a window holding a NULL gives NULL instead of dropping the row."""
-    cols = [cols] if isinstance(cols, str) else list(cols)
-    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(1 - window, 0)
-    pos = Window.partitionBy(*keys).orderBy(order)
-    out = df.withColumn("__pos", F.row_number().over(pos))
-    for c in cols:
-        out = out.withColumn(
-            c, F.when(F.count(c).over(w) == window, F.avg(c).over(w)))
-    return out.where(F.col("__pos") >= window).drop("__pos")
-
-
 def number_dates_desc(df: DataFrame, keys=("country",), alias: str = "position") -> DataFrame:
     """Number each key's distinct dates from 1, newest first."""
     dates = df.select(*keys, "date").distinct()

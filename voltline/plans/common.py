@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from voltline.operators.aggregates import sum_by
 from voltline.operators.filters import filter_since, filter_supported
+from voltline.schema import BEV
 
 
 def served_rows(regs: DataFrame, countries: DataFrame, cols,
@@ -27,5 +28,5 @@ def monthly_fuel_totals(regs: DataFrame, countries: DataFrame, since=None,
 
 
 def is_bev():
-    from voltline.schema import BEV
+    """Rows whose fuel label is exactly the battery-electric label."""
     return F.col("fuel_type") == F.lit(BEV)
