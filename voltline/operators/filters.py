@@ -57,3 +57,11 @@ def release_cutoff(as_of) -> Column:
 def release_gate(df: DataFrame, as_of, col: str = "date") -> DataFrame:
     """Reject periods later than the month before ``as_of``."""
     return df.where(F.col(col) <= release_cutoff(as_of))
+
+
+def filter_segment(df: DataFrame, fuel: str, makes=None) -> DataFrame:
+    """Rows of one fuel label and, if given, one of the make spellings."""
+    out = df.where(F.col("fuel_type") == F.lit(fuel))
+    if makes is not None:
+        out = out.where(F.col("make").isin(*list(makes)))
+    return out

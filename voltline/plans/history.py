@@ -46,6 +46,20 @@ def fuel_history(regs: DataFrame, countries: DataFrame,
         "last_update")
 
 
+def pivot_fuels(history: DataFrame, fuels) -> DataFrame:
+    """The fuel history in wide form: one row per (country, date), one
+    column per fuel in ``fuels`` (zero when absent), plus ``last_update``.
+
+    The fuel list is given explicitly, so no job is run to discover it;
+    labels must already be distinct column names (canonicalise ``petrol``
+    and ``Petrol`` first).
+    """
+    fuels = list(fuels)
+    wide = (history.groupBy("country", "date", "last_update")
+            .pivot("fuel_type", fuels).agg(F.sum("registrations")))
+    return wide.fillna(0.0, subset=fuels)
+
+
 def fuel_mix_trend(regs: DataFrame, countries: DataFrame, window: int = 3,
                    as_share: bool = True, since=HISTORY_START) -> DataFrame:
     """The zero-filled fuel history smoothed per fuel over ``window`` grid

@@ -45,7 +45,8 @@ def latest_top_makers(summary: DataFrame, countries: DataFrame) -> DataFrame:
     """Summary rows of each make-reporting country at the summary's own
     latest date, NULL numbers reported as 0 (no limit, no order)."""
     rows = filter_supported(summary, countries, need_makes=True)
-    latest = rows.groupBy("country").agg(F.max("date").alias("date"))
+    # One row per served country: bounded by the country list.
+    latest = F.broadcast(rows.groupBy("country").agg(F.max("date").alias("date")))
     at_latest = rows.join(latest, ["country", "date"], "left_semi")
     return at_latest.select("country", "make",
                             zero_if_null("bev_sales").alias("bev_sales"),
@@ -76,7 +77,8 @@ def top_make_fuel_mix(regs: DataFrame, countries: DataFrame, k: int = 5) -> Data
     reported.
     """
     rows = served_rows(regs, countries, _MEASURE, need_makes=True)
-    latest = rows.groupBy("country").agg(F.max("date").alias("date"))
+    # One row per served country: bounded by the country list.
+    latest = F.broadcast(rows.groupBy("country").agg(F.max("date").alias("date")))
     at_latest = rows.join(latest, ["country", "date"], "left_semi")
     by_fuel = sum_by(at_latest, ["country", "make", "fuel_type"])
     by_make = sum_by(by_fuel, ["country", "make"], alias="make_total")
@@ -97,7 +99,8 @@ def top_bev_make_series(regs: DataFrame, countries: DataFrame, k: int = 5) -> Da
     bev_rows = filter_supported(regs.select(*FACT_COLUMNS).where(is_bev()), countries,
                                 need_makes=True)
     totals = sum_by(bev_rows, ["country", "make"])
-    kept = top_k(totals, ["country"], "registrations", k).select("country", "make")
+    # At most k makes per served country.
+    kept = F.broadcast(top_k(totals, ["country"], "registrations", k).select("country", "make"))
     return _with_width(bev_rows.join(kept, ["country", "make"], "left_semi"), "thick")
 
 
@@ -125,8 +128,9 @@ def top_make_trend(regs: DataFrame, countries: DataFrame, window: int = 3,
     (``thin``)."""
     thick = top_bev_make_series(regs, countries, k)
     thin = ever_top_make_series(regs, countries, summary, k)
-    thin_only = thin.join(thick.select("country", "make").distinct(),
-                          ["country", "make"], "left_anti")
+    # The thick makes: at most k per served country.
+    thick_makes = F.broadcast(thick.select("country", "make").distinct())
+    thin_only = thin.join(thick_makes, ["country", "make"], "left_anti")
     lines = sum_by(thick.unionByName(thin_only), ["country", "make", "width", "date"])
     smoothed = rolling_mean(lines, ["registrations"], window, keys=("country", "make"))
     return smoothed.select("country", "date", "make", "width", "registrations")

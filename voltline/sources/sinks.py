@@ -3,10 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltline.operators.joins import anti_join_null_safe
 
 
+def conform_schema(df: DataFrame, schema) -> DataFrame:
+    """Apply a declared schema on load: columns by name, in order, cast to
+    the declared types (missing columns become NULL)."""
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
 def write_table(df: DataFrame, path: str, partition_by=None,
                 mode: str = "overwrite") -> None:
     """Write ``df`` as a Parquet table, optionally partitioned."""

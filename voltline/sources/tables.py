@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(base: str, name: str) -> str:
@@ -49,3 +50,15 @@ class Warehouse:
     @property
     def sheet_rows(self) -> DataFrame:
         return self.table("sheet_rows")
+
+
+def scan_table(spark: SparkSession, path: str, countries=None) -> DataFrame:
+    """Read a fact or summary table, optionally only the listed countries.
+
+    On a table partitioned by country the ``isin`` filter prunes
+    partitions, so only those countries' files are listed and read.
+    """
+    df = spark.read.parquet(path)
+    if countries is not None:
+        df = df.where(F.col("country").isin(*list(countries)))
+    return df
