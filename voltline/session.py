@@ -62,3 +62,39 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/voltline-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a package importable in the executors' Python workers.
+
+    Steps that run Python on executors (workbook decoding, the curve fit)
+    pickle functions by module name.  The package folder (default: this
+    library) is zipped once per application into the shared folder and
+    added with ``addPyFile``, which is what ``--py-files`` would do.
+    """
+    import os
+    import zipfile
+
+    package_dir = package_dir or os.path.dirname(os.path.abspath(__file__))
+    name = os.path.basename(package_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, name)
+    if key in _SHIPPED:
+        return
+    target = run_dir(spark, f"pyfiles-{name}")
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        raise RuntimeError("ship the package with --py-files when the shared folder is remote")
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, f"{name}.zip")
+    parent = os.path.dirname(package_dir.rstrip("/"))
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (ArrayType, IntegerType, StringType, StructField,
                                StructType, TimestampNTZType)
 
+from voltline.session import ship_package
+
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -106,6 +108,8 @@ def _decode_batches(batches, sheet: int):
 def decode_workbooks(files: DataFrame, sheet: int = -1) -> DataFrame:
     """Decode a ``binaryFile`` DataFrame (batch or stream) into sheet rows;
     ``landed_at`` is the file's modification time."""
+    ship_package(files.sparkSession)
+
     def run(batches):
         return _decode_batches(batches, sheet)
     return files.select("path", "content", "modificationTime").mapInPandas(run, SHEET_ROW_SCHEMA)
