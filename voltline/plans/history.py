@@ -29,16 +29,20 @@ def fuel_history(regs: DataFrame, countries: DataFrame,
     grid of dates and fuels, with the country's last update date.
 
     The grid of a country is every date having a non-NULL-fuel row times
-    every such fuel label.  Both sides of the grid join are aggregates (a
-    country's months and its fuel labels), so the join emits exactly the
-    grid and nothing larger.
+    every such fuel label.  Each country's fuel labels form one short list
+    (a country reports a handful of labels); every (country, date) row
+    picks up its country's list through a many-to-one join and explodes
+    it, so exactly the grid is generated, and the sums are attached with a
+    left join on the full key.
     """
     monthly = (monthly_fuel_totals(regs, countries, since)
                .where(F.col("fuel_type").isNotNull()))
     dates = (monthly.select("country", "date").distinct()
              .withColumn("last_update", F.max("date").over(Window.partitionBy("country"))))
-    fuels = monthly.select("country", "fuel_type").distinct()
-    grid = dates.join(fuels, "country")
+    fuel_lists = monthly.groupBy("country").agg(
+        F.array_sort(F.collect_set("fuel_type")).alias("fuels"))
+    grid = dates.join(fuel_lists, "country").select(
+        "country", "date", "last_update", F.explode("fuels").alias("fuel_type"))
     filled = grid.join(monthly, ["country", "date", "fuel_type"], "left")
     return filled.select(
         "country", "date", "fuel_type",
