@@ -72,9 +72,11 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
 
     Steps that run Python on executors (workbook decoding, the curve fit)
     pickle functions by module name.  The package folder (default: this
-    library) is zipped once per application into the shared folder and
-    added with ``addPyFile``, which is what ``--py-files`` would do.
+    library) is zipped once per application into the shared folder (local
+    or remote, written through the Hadoop file system) and added with
+    ``addPyFile``, which is what ``--py-files`` would do.
     """
+    import io
     import os
     import zipfile
 
@@ -83,18 +85,22 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     key = (spark.sparkContext.applicationId, name)
     if key in _SHIPPED:
         return
-    target = run_dir(spark, f"pyfiles-{name}")
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        raise RuntimeError("ship the package with --py-files when the shared folder is remote")
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, f"{name}.zip")
     parent = os.path.dirname(package_dir.rstrip("/"))
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         for folder, _, files in os.walk(package_dir):
             for f in files:
                 if f.endswith(".py"):
                     full = os.path.join(folder, f)
                     z.write(full, os.path.relpath(full, parent))
-    spark.sparkContext.addPyFile(archive)
+    archive = f"{run_dir(spark, 'pyfiles-' + name)}/{name}.zip"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(archive)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    spark.sparkContext.addPyFile(str(fs.makeQualified(path)))
     _SHIPPED.add(key)
