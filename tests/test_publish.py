@@ -55,3 +55,14 @@ def test_documents_round_trip(spark, sf001):
         assert doc[r.fuel_type][i] == pytest.approx(r.registrations)
         assert doc["last_update"] == r.last_update.isoformat()
     assert {k[1] for k in docs} == {"historicals", "top_makers", "table", "table2", "top_makers2"}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_top_make_export_matches_trend(spark, request, which):
+    from voltline.plans import makes
+    tables = request.getfixturevalue(which)
+    got = jobs.export_top_make_trend_csv_job(spark, tables)
+    want = duck(tables).sql(
+        f"SELECT country || '_top_BEV_manufacturers_rw3.csv', date, make, width, registrations "
+        f"FROM ({makes.TOP_MAKE_TREND_SQL}) t")
+    assert_same(got, want, rel=1e-12)

@@ -263,3 +263,10 @@ def make_totals_revisions_job(spark, tables_dir):
 def breakdown_overlap_check_job(spark, tables_dir):
     w = Warehouse(spark, tables_dir)
     return quality.breakdown_overlap_check(w.registrations, w.make_totals)
+
+
+def export_top_make_trend_csv_job(spark, tables_dir):
+    """One CSV per make-reporting country of its top-make lines (window 3)."""
+    w = Warehouse(spark, tables_dir)
+    trend = makes.top_make_trend(w.registrations, w.countries, window=3)
+    return publish.export_top_make_trend_csv(spark, trend, run_dir(spark, "top_makes_csv"), 3)

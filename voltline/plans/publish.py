@@ -26,22 +26,21 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-def export_fuel_mix_csv(spark: SparkSession, trend: DataFrame, out_dir: str,
-                        window: int) -> DataFrame:
-    """Write each country's smoothed fuel mix as one CSV file with a header
-    (``date,fuel_type,value``, no index column) named after the country and
-    window, directly under ``out_dir``.  Returns the rows read back from the
-    written files, with their file name.
-
-    Rows are clustered by file so each file is written by one task; the
-    part files are then renamed to their final names (file-system metadata
-    only, nothing passes through the driver).
+def write_named_csv(spark: SparkSession, df: DataFrame, out_dir: str, name_col: str,
+                    columns) -> None:
+    """Write one CSV file with a header per value of ``name_col``, named by
+    that value, directly under ``out_dir`` (``columns`` in that order, no
+    index column, label spaces kept).
+
+    Rows are clustered by file name so each file is written by one task;
+    the part files are then renamed to their final names (file-system
+    metadata only, nothing passes through the driver).
     """
-    named = trend.withColumn("file_name", fuel_mix_file_name(F.col("country"), window))
+    columns = list(columns)
     parts = f"{out_dir.rstrip('/')}/_parts"
-    (named.select("file_name", *CSV_COLUMNS)
-     .repartition("file_name").sortWithinPartitions("file_name", "date", "fuel_type")
-     .write.mode("overwrite").partitionBy("file_name").options(**_CSV_OPTIONS).csv(parts))
+    (df.select(name_col, *columns)
+     .repartition(name_col).sortWithinPartitions(name_col, *columns)
+     .write.mode("overwrite").partitionBy(name_col).options(**_CSV_OPTIONS).csv(parts))
     fs, jvm = _fs(spark, parts)
     for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(parts)):
         folder = status.getPath()
@@ -52,9 +51,39 @@ def export_fuel_mix_csv(spark: SparkSession, trend: DataFrame, out_dir: str,
             if part.getPath().getName().endswith(".csv"):
                 fs.rename(part.getPath(), jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{name}"))
     fs.delete(jvm.org.apache.hadoop.fs.Path(parts), True)
-    back = (spark.read.schema("date DATE, fuel_type STRING, value DOUBLE")
-            .options(**_CSV_OPTIONS).csv(f"{out_dir}/*.csv"))
-    return back.select(F.col("_metadata.file_name").alias("file_name"), *CSV_COLUMNS)
+
+
+def read_named_csv(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """Rows of every CSV file directly under ``out_dir`` with its file name."""
+    back = spark.read.schema(schema).options(**_CSV_OPTIONS).csv(f"{out_dir}/*.csv")
+    return back.select(F.col("_metadata.file_name").alias("file_name"), "*")
+
+
+def export_fuel_mix_csv(spark: SparkSession, trend: DataFrame, out_dir: str,
+                        window: int) -> DataFrame:
+    """Write each country's smoothed fuel mix as one downloadable CSV file
+    (``date,fuel_type,value``) named after the country and window.
+    Returns the rows read back from the written files, with their file name.
+    """
+    named = trend.withColumn("file_name", fuel_mix_file_name(F.col("country"), window))
+    write_named_csv(spark, named, out_dir, "file_name", CSV_COLUMNS)
+    return read_named_csv(spark, out_dir, "date DATE, fuel_type STRING, value DOUBLE")
+
+
+def top_makers_file_name(country, window: int) -> Column:
+    """``<country>_top_BEV_manufacturers_rw<window>.csv``."""
+    return F.concat(country, F.lit(f"_top_BEV_manufacturers_rw{window}.csv"))
+
+
+def export_top_make_trend_csv(spark: SparkSession, trend: DataFrame, out_dir: str,
+                              window: int) -> DataFrame:
+    """Write each country's smoothed top-make lines as one CSV file
+    (``date,make,width,registrations``) named after the country and window;
+    returns the rows read back with their file name."""
+    named = trend.withColumn("file_name", top_makers_file_name(F.col("country"), window))
+    write_named_csv(spark, named, out_dir, "file_name", ["date", "make", "width", "registrations"])
+    return read_named_csv(spark, out_dir,
+                          "date DATE, make STRING, width STRING, registrations DOUBLE")
 
 
 def _field(name: str):
@@ -133,3 +162,12 @@ def publish_api_documents(spark: SparkSession, regs: DataFrame, countries: DataF
         .partitionBy("document").json(out_dir)
     return spark.read.schema("country STRING, body STRING, document STRING").json(out_dir) \
         .select("country", "document", "body")
+
+
+# DuckDB statement stating what the top-make export returns (read back).
+def _export_top_make_trend_sql() -> str:
+    return (f"SELECT country || '_top_BEV_manufacturers_rw3.csv' AS file_name, date, make, "
+            f"width, registrations FROM ({makes.TOP_MAKE_TREND_SQL}) t")
+
+
+EXPORT_TOP_MAKE_TREND_CSV_SQL = _export_top_make_trend_sql()
