@@ -32,3 +32,19 @@ def test_label_share_agrees_with_single_make_share(spark, sf001):
     a = sorted((r.country, r.date, round(r.mkt_share, 9)) for r in one.collect())
     b = sorted((r.country, r.date, round(r.mkt_share, 9)) for r in every.collect())
     assert a == b and a
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_unlisted_spellings_match_sql(spark, request, which):
+    tables = request.getfixturevalue(which)
+    got = jobs.unlisted_make_spellings_job(spark, tables)
+    assert_same(got, duck(tables).sql(quality.UNLISTED_MAKE_SPELLINGS_SQL))
+
+
+def test_folding(spark):
+    from pyspark.sql import functions as F
+    # Spellings made up for the test.
+    df = spark.createDataFrame([("  Škoda   Auto ",), ("ØRNVIK",), ("Lúmina",)], "m string")
+    got = [r[0] for r in df.select(quality.fold_spelling(F.col("m"))).collect()]
+    assert got == ["skoda auto", "ornvik", "lumina"]
+    assert len(quality.ACCENTED) == len(quality.PLAIN)

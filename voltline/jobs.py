@@ -270,3 +270,8 @@ def export_top_make_trend_csv_job(spark, tables_dir):
     w = Warehouse(spark, tables_dir)
     trend = makes.top_make_trend(w.registrations, w.countries, window=3)
     return publish.export_top_make_trend_csv(spark, trend, run_dir(spark, "top_makes_csv"), 3)
+
+
+def unlisted_make_spellings_job(spark, tables_dir):
+    w = Warehouse(spark, tables_dir)
+    return quality.unlisted_make_spellings(w.registrations, w.make_aliases)
