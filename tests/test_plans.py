@@ -1,5 +1,8 @@
 """Checks on the physical plans: pruning, pushdown, broadcast, no Python."""
 
+import contextlib
+import io
+
 import pytest
 
 from voltline import jobs
@@ -52,3 +55,17 @@ def test_only_the_curve_fit_uses_python(spark, sf001):
     w = Warehouse(spark, sf001)
     series = forecast.adoption_series(w.registrations, w.countries)
     assert "FlatMapGroupsInPandas" in _plan(forecast.s_curve_nonlinear(series))
+
+
+def test_scan_table_prunes_country_partitions(spark, sf001):
+    import tempfile
+    from voltline.sources.tables import scan_table
+    path = tempfile.mkdtemp(prefix="voltline-scan-") + "/facts"
+    Warehouse(spark, sf001).registrations.write.partitionBy("country").parquet(path)
+    df = scan_table(spark, path, ["germany", "norway"])
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    filters = [line for line in out.getvalue().splitlines() if line.startswith("PartitionFilters")]
+    assert filters and "germany" in filters[0] and "norway" in filters[0]
+    assert {r.country for r in df.select("country").distinct().collect()} == {"germany", "norway"}

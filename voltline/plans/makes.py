@@ -117,7 +117,8 @@ def ever_top_make_series(regs: DataFrame, countries: DataFrame,
         summary = build_top_makers(regs)
     bev_rows = filter_supported(regs.select(*FACT_COLUMNS).where(is_bev()), countries,
                                 need_makes=True)
-    kept = ever_top_makes(summary, k)
+    # At most k makes per country per calendar month of history.
+    kept = F.broadcast(ever_top_makes(summary, k))
     return _with_width(bev_rows.join(kept, ["country", "make"], "left_semi"), "thin")
 
 
