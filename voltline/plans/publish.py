@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import unquote as url_unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,7 +38,7 @@ def write_named_csv(spark: SparkSession, df: DataFrame, out_dir: str, name_col:
     metadata only, nothing passes through the driver).
     """
     columns = list(columns)
-    parts = f"{out_dir.rstrip('/')}/_parts"
+    parts = f"{out_dir.rstrip('/')}/_parts-{uuid.uuid4().hex}"
     (df.select(name_col, *columns)
      .repartition(name_col).sortWithinPartitions(name_col, *columns)
      .write.mode("overwrite").partitionBy(name_col).options(**_CSV_OPTIONS).csv(parts))
@@ -49,7 +50,9 @@ def write_named_csv(spark: SparkSession, df: DataFrame, out_dir: str, name_col:
         name = url_unquote(folder.getName().split("=", 1)[1])
         for part in fs.listStatus(folder):
             if part.getPath().getName().endswith(".csv"):
-                fs.rename(part.getPath(), jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{name}"))
+                target = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{name}")
+                if not fs.rename(part.getPath(), target):
+                    raise OSError(f"could not write {target}; is it there already?")
     fs.delete(jvm.org.apache.hadoop.fs.Path(parts), True)
 
 
