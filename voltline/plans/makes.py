@@ -3,8 +3,8 @@ series for the charts, fuel shares and market share.
 
 Rankings are taken over aggregates (one row per country and make, or per
 country, month and make), and their results join back to the fact rows as
-small key lists, which adaptive execution broadcasts once their size is
-known.
+key lists bounded by construction (at most k makes, or one month, per
+country), which are broadcast so the fact rows are never shuffled for them.
 """
 
 from __future__ import annotations
