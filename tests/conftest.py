@@ -40,3 +40,8 @@ def sf001():
 @pytest.fixture(scope="session")
 def odd():
     return data_dir("odd")
+
+
+@pytest.fixture(scope="session")
+def sf01():
+    return data_dir("sf0.1")
