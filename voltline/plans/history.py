@@ -29,24 +29,29 @@ def fuel_history(regs: DataFrame, countries: DataFrame,
     grid of dates and fuels, with the country's last update date.
 
     The grid of a country is every date having a non-NULL-fuel row times
-    every such fuel label.  Each country's fuel labels form one short list
-    (a country reports a handful of labels); every (country, date) row
-    picks up its country's list through a many-to-one join and explodes
-    it, so exactly the grid is generated, and the sums are attached with a
-    left join on the full key.
+    every such fuel label.  One scan feeds it all: the (country, date,
+    fuel) sums are gathered into one small fuel -> sum map per (country,
+    date); a window over each country's months (a few hundred rows) adds its
+    fuel list and last update; exploding the list emits exactly the grid,
+    and a fuel missing from a month's map reads as 0.
     """
     monthly = (monthly_fuel_totals(regs, countries, since)
                .where(F.col("fuel_type").isNotNull()))
-    dates = (monthly.select("country", "date").distinct()
-             .withColumn("last_update", F.max("date").over(Window.partitionBy("country"))))
-    fuel_lists = monthly.groupBy("country").agg(
-        F.array_sort(F.collect_set("fuel_type")).alias("fuels"))
-    grid = dates.join(fuel_lists, "country").select(
-        "country", "date", "last_update", F.explode("fuels").alias("fuel_type"))
-    filled = grid.join(monthly, ["country", "date", "fuel_type"], "left")
-    return filled.select(
+    per_month = monthly.groupBy("country", "date").agg(
+        F.map_from_entries(F.collect_list(F.struct("fuel_type", "registrations")))
+        .alias("cells"))
+    by_country = Window.partitionBy("country")
+    fuels = F.array_sort(F.array_distinct(F.flatten(
+        F.collect_list(F.map_keys("cells")).over(by_country))))
+    with_lists = per_month.select(
+        "country", "date", "cells",
+        F.max("date").over(by_country).alias("last_update"),
+        fuels.alias("fuels"))
+    gridded = with_lists.select("country", "date", "cells", "last_update",
+                                F.explode("fuels").alias("fuel_type"))
+    return gridded.select(
         "country", "date", "fuel_type",
-        F.coalesce(F.col("registrations"), F.lit(0.0)).alias("registrations"),
+        F.coalesce(F.element_at("cells", F.col("fuel_type")), F.lit(0.0)).alias("registrations"),
         "last_update")
 
 
