@@ -133,8 +133,11 @@ def build_top_makers_job(spark, tables_dir):
 
 
 def latest_top_makers_job(spark, tables_dir):
+    """The summary is materialized once (as the stored summary table would
+    be), then read for its latest month."""
     w = Warehouse(spark, tables_dir)
-    return makes.latest_top_makers(makes.build_top_makers(w.registrations), w.countries)
+    summary = makes.build_top_makers(w.registrations).checkpoint()
+    return makes.latest_top_makers(summary, w.countries)
 
 
 def monthly_bev_make_ranks_job(spark, tables_dir):

@@ -77,13 +77,19 @@ def top_make_fuel_mix(regs: DataFrame, countries: DataFrame, k: int = 5) -> Data
     reported.
     """
     rows = served_rows(regs, countries, _MEASURE, need_makes=True)
-    # One row per served country: bounded by the country list.
+    # One row per served country (a narrow scan of country and date).
     latest = F.broadcast(rows.groupBy("country").agg(F.max("date").alias("date")))
     at_latest = rows.join(latest, ["country", "date"], "left_semi")
     by_fuel = sum_by(at_latest, ["country", "make", "fuel_type"])
-    by_make = sum_by(by_fuel, ["country", "make"], alias="make_total")
-    top = top_k(by_make, ["country"], "make_total", k).where(F.col("make").isNotNull())
-    mix = by_fuel.join(top.select("country", "make", "make_total"), ["country", "make"])
+    # Make totals and ranks by window over the latest month's (make, fuel)
+    # sums, so those sums are computed once; make is part of the order, so
+    # every make gets its own rank and its fuels share it.
+    with_total = by_fuel.withColumn(
+        "make_total", F.sum("registrations").over(Window.partitionBy("country", "make")))
+    ranked = with_total.withColumn("make_rank", F.dense_rank().over(
+        Window.partitionBy("country").orderBy(F.col("make_total").desc_nulls_last(),
+                                              F.col("make").asc_nulls_last())))
+    mix = ranked.where((F.col("make_rank") <= k) & F.col("make").isNotNull())
     share = round_half_away(pct_share("registrations", "make_total"), 1)
     return mix.select("country", "make", "fuel_type",
                       zero_if_null(share).alias("market_share"))
