@@ -132,13 +132,24 @@ def top_make_trend(regs: DataFrame, countries: DataFrame, window: int = 3,
                    summary: DataFrame | None = None, k: int = 5) -> DataFrame:
     """Smoothed monthly BEV sales, one line per make: the all-time top
     makes (``thick``) plus the ever-monthly-top makes not among them
-    (``thin``)."""
-    thick = top_bev_make_series(regs, countries, k)
-    thin = ever_top_make_series(regs, countries, summary, k)
-    # The thick makes: at most k per served country.
-    thick_makes = F.broadcast(thick.select("country", "make").distinct())
-    thin_only = thin.join(thick_makes, ["country", "make"], "left_anti")
-    lines = sum_by(thick.unionByName(thin_only), ["country", "make", "width", "date"])
+    (``thin``).
+
+    The two rankings give one small (country, make, width) list, at most k
+    makes per country per month; the BEV rows are joined to it once and
+    summed per line and month before smoothing.
+    """
+    if summary is None:
+        summary = build_top_makers(regs)
+    bev_rows = filter_supported(regs.select(*_MEASURE).where(is_bev()), countries,
+                                need_makes=True)
+    totals = sum_by(bev_rows, ["country", "make"])
+    thick = top_k(totals, ["country"], "registrations", k).where(
+        F.col("make").isNotNull()).select("country", "make", F.lit("thick").alias("width"))
+    thin = (ever_top_makes(summary, k).join(thick, ["country", "make"], "left_anti")
+            .select("country", "make", F.lit("thin").alias("width")))
+    lines_of = F.broadcast(thick.unionByName(thin))
+    lines = sum_by(bev_rows.join(lines_of, ["country", "make"]),
+                   ["country", "make", "width", "date"])
     smoothed = rolling_mean(lines, ["registrations"], window, keys=("country", "make"))
     return smoothed.select("country", "date", "make", "width", "registrations")
 
