@@ -248,8 +248,9 @@ def export_fuel_mix_csv_job(spark, tables_dir):
 
 
 def publish_api_documents_job(spark, tables_dir):
+    """The summary is materialized once, as the stored summary table would be."""
     w = Warehouse(spark, tables_dir)
-    summary = makes.build_top_makers(w.registrations)
+    summary = makes.build_top_makers(w.registrations).checkpoint()
     return publish.publish_api_documents(spark, w.registrations, w.countries, summary,
                                          run_dir(spark, "api_documents"))
 
