@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from voltline.operators.joins import anti_join_null_safe
-from voltline.sources.sinks import read_or_empty, replace_partitions
+from voltline.sources.sinks import read_or_empty, replace_partitions, table_exists
 
 
 def _delete_own(spark: SparkSession, path: str) -> None:
@@ -33,7 +33,12 @@ def merge_partitions(spark: SparkSession, changed: DataFrame, table_path: str, k
     Groups are only added or updated, never removed, so every touched
     partition receives rows and is swapped in whole.
     """
-    changed = changed.select(*[f.name for f in schema.fields]).persist()
+    changed = changed.select(*[f.name for f in schema.fields])
+    if not table_exists(spark, table_path):
+        # First batch: nothing stored yet, so the changed rows are the table.
+        replace_partitions(changed, table_path, [partition_col])
+        return
+    changed = changed.persist()
     try:
         current = read_or_empty(spark, table_path, schema)
         touched = changed.select(partition_col).distinct()
