@@ -28,10 +28,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltline.llm.common import id_text, on_executors, record_batch, text_chunks, written
-from voltline.llm.hashing import Runs
+from voltline.llm.hashing import BASE, Runs, mix
 
 STRETCH = pa.schema([("anchor", pa.int64()), ("stretch", pa.int64()),
-                     ("id", pa.int64()), ("span", pa.int64())])
+                     ("id", pa.int64()), ("span", pa.int64()), ("known", pa.bool_())])
 SYMBOLS = pa.schema([("anchor", pa.int64()), ("id", pa.int64()), ("span", pa.int64()),
                      ("symbols", pa.binary())])
 SPAN = pa.schema([("id", pa.int64()), ("span", pa.int64())])
@@ -98,6 +98,24 @@ def stretches(codes: np.ndarray, offsets: np.ndarray, length: int, prefix: int
     return key, whole.view(np.int64), rows, first - offsets[rows], count
 
 
+def apart(anchor: np.ndarray, whole: np.ndarray, rows: np.ndarray, keep_first: bool
+          ) -> tuple[np.ndarray, np.ndarray]:
+    """Settle stretches that a document itself repeats: they are known to occur
+    again, and all but the first leave their anchor for one of their own, so that a
+    line repeated thousands of times doesn't gather in one task."""
+    order = np.lexsort((whole, anchor, rows))  # stable: in text order
+    key = np.stack([rows[order], anchor[order], whole[order]])
+    same = (key[:, 1:] == key[:, :-1]).all(axis=0)
+    known = np.zeros(len(anchor), bool)
+    known[order[1:][same]] = True
+    own = mix(anchor.view(np.uint64) + np.arange(1, len(anchor) + 1).astype(np.uint64)
+              * np.uint64(BASE) + rows.astype(np.uint64)).view(np.int64)
+    anchor = np.where(known, own, anchor)
+    if not keep_first:
+        known[order[:-1][same]] = True
+    return anchor, known
+
+
 def _stretch_rows(kind: Windows):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,8 +123,9 @@ def _stretch_rows(kind: Windows):
             for row, _, data, offsets in text_chunks(batch.column("text")):
                 codes, ends = kind.codes(data, offsets)
                 anchor, whole, rows, first, count = stretches(codes, ends, kind.length, kind.prefix)
+                anchor, known = apart(anchor, whole, rows, kind.keep_first)
                 yield record_batch(STRETCH, anchor=anchor, stretch=whole, id=ids[row + rows],
-                                   span=first * SPAN_BASE + count)
+                                   span=first * SPAN_BASE + count, known=known)
     return run
 
 
@@ -181,14 +200,15 @@ def repeated_windows(df: DataFrame, id_col: str, text_col: str, kind: Windows) -
     docs = id_text(df, id_col, text_col)
     kinds = Window.partitionBy("anchor", "stretch")
     order = kinds.orderBy("id", "span")
-    marks = (docs.mapInArrow(_stretch_rows(kind), "anchor long, stretch long, id long, span long")
+    marks = (docs.mapInArrow(_stretch_rows(kind), "anchor long, stretch long, id long, span long, "
+                                                   "known boolean")
              .repartition("anchor")
              .withColumn("nth", F.rank().over(order)))
     if kind.keep_first:
-        marks = marks.withColumn("again", F.col("nth") > 1)
+        marks = marks.withColumn("again", F.col("known") | (F.col("nth") > 1))
     else:
         ends = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        marks = marks.withColumn("again", F.last("nth").over(ends) > 1)
+        marks = marks.withColumn("again", F.col("known") | (F.last("nth").over(ends) > 1))
     anchors = Window.partitionBy("anchor")
     marks = marks.withColumn("kinds", F.min("stretch").over(anchors) != F.max("stretch").over(anchors))
     marks = written(marks.where("again OR (kinds AND nth = 1)")
