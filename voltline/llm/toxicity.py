@@ -44,6 +44,8 @@ LETTER[0x80:0xC0] = 27 + np.arange(64) % 4
 START = 31
 #: Letters of a landmark.
 LANDMARK = 6
+#: Letters whose subsequences are worked out at once.
+BLOCK = 1 << 20
 #: Words whose features are worked out at once.
 WORDS = 2000
 for _sign, _letter in zip("013457@$!", "oieastasi", strict=True):
@@ -79,28 +81,32 @@ def letters(data: np.ndarray, offsets: np.ndarray) -> Letters:
     number = np.cumsum(~joined) - 1
     word = number[np.cumsum(new) - 1]
     begins = first[~joined]
-    return Letters(np.insert(code, begins, START), np.insert(word, begins, np.arange(len(begins))),
-                   row[begins])
+    return Letters(np.insert(code, begins, START).astype(np.uint8),
+                   np.insert(word, begins, np.arange(len(begins))).astype(np.int32), row[begins])
 
 
 def subsequences(text: Letters) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
     """(number of the subsequence, its word, its weight), one pattern of gaps at a time."""
-    n = len(text.code)
-    for places in combinations(range(1, SPAN), LETTERS - 1):
-        m = n - places[-1]
-        if m <= 0:
-            continue
-        inside = text.word[:m] == text.word[places[-1]:]
-        key = text.code[:m]
-        for p in places:
-            key = key << 5 | text.code[p:p + m]
-        yield key[inside], text.word[:m][inside], DECAY ** (places[-1] - LETTERS + 1)
+    for first in range(0, len(text.code), BLOCK):
+        code = text.code[first:first + BLOCK + SPAN - 1].astype(np.int32)
+        word = text.word[first:first + BLOCK + SPAN - 1]
+        for places in combinations(range(1, SPAN), LETTERS - 1):
+            n = min(len(code) - places[-1], BLOCK)
+            if n <= 0:
+                continue
+            inside = word[:n] == word[places[-1]:places[-1] + n]
+            key = code[:n]
+            for p in places:
+                key = key << 5 | code[p:p + n]
+            yield key[inside], word[:n][inside], DECAY ** (places[-1] - LETTERS + 1)
 
 
 def word_scores(text: Letters, weights: np.ndarray) -> np.ndarray:
     out = np.zeros(len(text.row_of_word))
     for key, word, weight in subsequences(text):
-        out += np.bincount(word, weights[key], len(out)) * weight
+        if len(word):
+            part = np.bincount(word - word[0], weights[key]) * weight
+            out[word[0]:word[0] + len(part)] += part
     return out
 
 
@@ -112,8 +118,15 @@ def worst_words(text: Letters, scores: np.ndarray, rows: int) -> np.ndarray:
 
 
 def _joined(texts: list[str]) -> Letters:
-    raw = [t.encode() for t in texts]
-    return letters(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+    """All texts' letters, worked out a slice at a time."""
+    parts, words = [Letters(np.zeros(0, np.uint8), np.zeros(0, np.int32), np.zeros(0, int))], 0
+    for row, _, data, offsets in text_chunks(pa.array(texts, pa.large_string())):
+        part = letters(data, offsets)
+        parts.append(Letters(part.code.astype(np.uint8), (part.word + words).astype(np.int32),
+                             part.row_of_word + row))
+        words += len(part.row_of_word)
+    return Letters(*(np.concatenate([getattr(p, name) for p in parts])
+                     for name in ("code", "word", "row_of_word")))
 
 
 def choose_landmarks(toxic: Letters, clean: Letters, sizes: tuple[int, int], count: int) -> np.ndarray:
@@ -121,13 +134,19 @@ def choose_landmarks(toxic: Letters, clean: Letters, sizes: tuple[int, int], cou
     and are rare in clean ones, then the commonest of clean texts."""
 
     def grams(text: Letters) -> tuple[np.ndarray, np.ndarray]:
-        n = max(0, len(text.code) - LANDMARK + 1)
-        key = np.zeros(n, np.int64)
-        for i in range(LANDMARK):
-            key = key << 5 | text.code[i:i + n]
-        inside = text.word[:n] == text.word[LANDMARK - 1:]
-        pairs = np.unique(np.stack([key[inside], text.row_of_word[text.word[:n][inside]]]), axis=1)
-        return pairs[0], pairs[1]
+        """Each string and the texts that hold it."""
+        found = [np.zeros(0, np.int64)]
+        for first in range(0, len(text.code) - LANDMARK + 1, BLOCK):
+            code = text.code[first:first + BLOCK + LANDMARK - 1].astype(np.int64)
+            word = text.word[first:first + BLOCK + LANDMARK - 1]
+            n = len(code) - LANDMARK + 1
+            key = np.zeros(n, np.int64)
+            for i in range(LANDMARK):
+                key = key << 5 | code[i:i + n]
+            inside = word[:n] == word[LANDMARK - 1:]
+            found.append(np.unique(key[inside] << 24 | text.row_of_word[word[:n][inside]]))
+        pairs = np.unique(np.concatenate(found))
+        return pairs >> 24, pairs & (1 << 24) - 1
 
     keys, rows = grams(toxic)
     other, tally = np.unique(grams(clean)[0], return_counts=True)
@@ -252,9 +271,10 @@ def train(toxic: list[str], clean: list[str], landmarks: int = LANDMARKS, rounds
     weights = np.zeros(1 << 5 * LETTERS)
     seen = [np.zeros(len(weights)) for _ in range(2)]
     for text, size, into in ((bad, len(toxic), seen[0]), (good, len(clean), seen[1])):
-        key, word, _ = next(subsequences(text))
-        pairs = np.unique(key.astype(np.int64) << 32 | text.row_of_word[word])
-        into += np.bincount(pairs >> 32, minlength=len(into)) / size
+        for key, word, weight in subsequences(text):
+            if weight == 1:
+                pairs = np.unique(key.astype(np.int64) << 32 | text.row_of_word[word])
+                into += np.bincount(pairs >> 32, minlength=len(into)) / size
     weights = np.clip(np.log((seen[0] + 2e-3) / (seen[1] + 2e-3)), -1, 3)
     for _ in range(rounds):
         scores = word_scores(bad, weights)
