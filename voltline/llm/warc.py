@@ -138,7 +138,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     records = written(candidates.groupBy("file").applyInPandas(
         _chains, "file string, skip long, page_id long, record_type string, refers_to double, "
                  "payload_bytes long, payload_digest string, start long, end long"), "records")
-    cut_up = records.where("payload_digest IS NULL")
+    # On its own, so that Spark knows how small it is before it moves any payload.
+    cut_up = written(records.where("payload_digest IS NULL"), "cut-up-records")
     whole = records.where("payload_digest IS NOT NULL").unionByName(_rejoined(cuts, cut_up))
     whole = whole.withColumn("refers_to", F.col("refers_to").cast("long")).drop(
         "file", "skip", "start", "end")
