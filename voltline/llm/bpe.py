@@ -46,8 +46,8 @@ class Merges:
         self.keys, self.rank = keys[order], order
         self.merged = np.array([ids[a + b] for a, b in pairs])[order]
 
-    def encode(self, words: list[str]) -> list[np.ndarray]:
-        """Each word's token ids."""
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all words, and the words' offsets in them."""
         raw = [w.encode() for w in words]
         data = np.frombuffer(b"".join(raw), np.uint8)
         sizes = np.array([len(r) for r in raw])
@@ -79,7 +79,7 @@ class Merges:
         word = np.concatenate([w for w, _ in done])
         order = np.argsort(word, kind="stable")
         tokens = np.concatenate([s for _, s in done])[order].astype(np.int32)
-        return np.split(tokens, np.searchsorted(word[order], np.arange(1, len(raw))))
+        return tokens, np.searchsorted(word[order], np.arange(len(raw) + 1))
 
 
 class Decoder:

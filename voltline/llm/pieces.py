@@ -11,13 +11,19 @@ import json
 import unicodedata
 from collections.abc import Callable, Iterable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import regex
 from tokenizers import normalizers
 
-#: Pieces whose tokens a task remembers; then it starts afresh.
-REMEMBERED = 400_000
+#: Words whose tokens a task remembers; then it starts afresh.
+REMEMBERED = 250_000
+
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+SPACE = regex.compile(f"[{WHITE}]+").split
+#: White space to Python's own split only.
+SEPARATOR = regex.compile(r"[\x1c-\x1f]").search
 
 MARK = regex.compile(r"\p{M}").search
 NFC = normalizers.NFC().normalize_str
@@ -41,8 +47,7 @@ class Splitter:
         split = vocabulary["pre_tokenizer"]["pretokenizers"][0]
         if [s["type"] for s in steps] != ["NFC", "Replace", "Lowercase"] or split["type"] != "Split":
             raise ValueError("only vocabularies with NFC, lower case and a split pattern are read")
-        space = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
-        pattern = split["pattern"]["Regex"].replace(r"[^\s", "[^" + space[1:-1])
+        pattern = split["pattern"]["Regex"].replace(r"[^\s", f"[^{WHITE}")
         self.pieces = regex.compile(pattern, regex.V0).findall
         self.special = {t["content"]: t["id"] for t in vocabulary["added_tokens"]}
         found = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
@@ -62,33 +67,65 @@ class Splitter:
         return self.pieces(text.replace("Σ", "σ").lower())
 
 
+def gather(ids: np.ndarray, ends: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen lists of a flat array one after the other, and their offsets."""
+    first, count = ends[chosen], ends[chosen + 1] - ends[chosen]
+    until = np.append(0, np.cumsum(count))
+    return ids[np.repeat(first - until[:-1], count) + np.arange(until[-1])], until
+
+
+class Lists:
+    """Numbered lists of token ids in one flat array."""
+
+    def __init__(self):
+        self.number: dict[str, int] = {}
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def add(self, names: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        self.number.update(zip(names, range(len(self.number), len(self.number) + len(names)),
+                               strict=True))
+        self.ends = np.append(self.ends, self.ends[-1] + ends[1:])
+        self.ids = np.concatenate([self.ids, ids]).astype(np.int32)
+
+    def __call__(self, names: Iterable[str], count: int) -> tuple[np.ndarray, np.ndarray]:
+        return gather(self.ids, self.ends, np.fromiter(map(self.number.__getitem__, names),
+                                                       np.int64, count))
+
+
 class PieceTokens:
-    """Token ids of pieces, from ``encode`` for those not met before."""
+    """Token ids of texts, with ``encode`` for pieces not met before.
+
+    No piece crosses white space, so that whole words with their punctuation are
+    remembered as well.  ``encode`` gives the ids of all pieces in one array, and
+    the pieces' offsets in it.
+    """
 
-    def __init__(self, vocabulary: dict, encode: Callable[[list[str]], Iterable[np.ndarray]]):
+    def __init__(self, vocabulary: dict,
+                 encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.split, self.encode = Splitter(vocabulary), encode
         self.forget()
 
     def forget(self) -> None:
-        self.number = {piece: i for i, piece in enumerate(self.split.special)}
-        self.ids = np.array(list(self.split.special.values()), np.int32)
-        self.ends = np.arange(len(self.number) + 1)
+        self.words, self.pieces = Lists(), Lists()
+        special = self.split.special
+        self.pieces.add(list(special), np.array(list(special.values())), np.arange(len(special) + 1))
+
+    def learn(self, words: list[str]) -> None:
+        pieces = [self.split(word) for word in words]
+        new = list({p for word in pieces for p in word} - self.pieces.number.keys())
+        if new:
+            self.pieces.add(new, *self.encode(new))
+        sizes = np.array([0, *map(len, pieces)])
+        ids, ends = self.pieces(chain.from_iterable(pieces), sizes.sum())
+        self.words.add(words, ids, ends[np.cumsum(sizes)])
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in one array, and the texts' offsets in it."""
-        pieces = [self.split(text) for text in texts]
-        if len(self.number) > REMEMBERED:
+        texts = [SPACE(text) if SEPARATOR(text) else text.split() for text in texts]
+        if len(self.words.number) > REMEMBERED:
             self.forget()
-        new = [p for p in dict.fromkeys(p for text in pieces for p in text) if p not in self.number]
-        if new:
-            found = list(self.encode(new))
-            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new)),
-                                   strict=True))
-            self.ids = np.concatenate([self.ids, *found]).astype(np.int32)
-            self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(f) for f in found]))
-        sizes = [len(text) for text in pieces]
-        piece = np.fromiter((self.number[p] for text in pieces for p in text), np.int64, sum(sizes))
-        first, count = self.ends[piece], self.ends[piece + 1] - self.ends[piece]
-        until = np.append(0, np.cumsum(count))
-        at = np.repeat(first - until[:-1], count) + np.arange(until[-1])
-        return self.ids[at], until[np.append(0, np.cumsum(sizes)).astype(int)]
+        if new := set().union(*texts) - self.words.number.keys():
+            self.learn(list(new))
+        sizes = np.array([0, *map(len, texts)])
+        ids, ends = self.words(chain.from_iterable(texts), sizes.sum())
+        return ids, ends[np.cumsum(sizes)]

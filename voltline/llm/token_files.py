@@ -49,9 +49,13 @@ def library_coder(path: str) -> PieceTokens:
     library.no_truncation()
     library.no_padding()
 
-    def encode(pieces: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.int32)
-                for e in library.encode_batch(pieces, add_special_tokens=False)]
+    model = read_vocabulary(path)["model"]
+    last = np.zeros(library.get_vocab_size(), bool)  # tokens that end a piece
+    last[[i for name, i in model["vocab"].items() if name.endswith(model["end_of_word_suffix"])]] = True
+
+    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.array(library.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids)
+        return ids, np.append(0, np.flatnonzero(last[ids]) + 1)
 
     return PieceTokens(read_vocabulary(path), encode)
 
