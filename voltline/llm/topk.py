@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,7 +55,7 @@ def _scored(block, k: int):
         for batch in batches:
             for row in range(0, len(batch), ROWS):
                 part = batch.slice(row, ROWS)
-                ids, sizes = np.asarray(part.column("id")), pa.compute.list_value_length(part.column("v"))
+                ids, sizes = np.asarray(part.column("id")), pc.list_value_length(part.column("v"))
                 flat = np.asarray(part.column("v").flatten())
                 sizes = np.asarray(sizes)
                 ends = np.append(0, np.cumsum(sizes))
