@@ -7,6 +7,7 @@ from voltline.plans import adoption, history, quality
 
 CASES = [
     (jobs.monthly_by_fuel_job, history.MONTHLY_BY_FUEL_SQL),
+    (jobs.fuel_category_history_job, history.FUEL_CATEGORY_HISTORY_SQL),
     (jobs.fuel_history_job, history.FUEL_HISTORY_SQL),
     (jobs.fuel_mix_trend_job, history.FUEL_MIX_TREND_SQL),
     (jobs.rolling_monthly_totals_job, history.ROLLING_MONTHLY_TOTALS_SQL),

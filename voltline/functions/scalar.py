@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from voltline.schema import COUNTRY_DISPLAY_NAMES, UPPER_CASE_COUNTRIES
+from voltline.schema import COUNTRY_DISPLAY_NAMES, FUEL_CATEGORIES, UPPER_CASE_COUNTRIES
 
 _LETTER = r"\p{L}"
 
@@ -81,6 +81,13 @@ def map_fuel(c, mapping: dict) -> Column:
     return F.try_element_at(F.create_map(*pairs), _col(c))
 
 
+def fuel_category(c) -> Column:
+    """The common fuel category of a source label, compared without regard to
+    letter case and surrounding spaces; NULL for labels without one."""
+    return map_fuel(F.lower(F.trim(_col(c))), {
+        label.lower(): category for category, labels in FUEL_CATEGORIES.items() for label in labels})
+
+
 def title_case(c) -> Column:
     """Title case: the first letter of each run of letters upper case, the
     other letters lower case, other characters unchanged ("south-africa"
@@ -99,7 +106,7 @@ def title_case(c) -> Column:
 def country_label(c) -> Column:
     """Display label of a country key: fixed names for short keys, upper
     case for ``us``/``uk``, title case otherwise."""
-    key = F.lower(_col(c))
+    key = _col(c)
     expr = None
     for short, name in COUNTRY_DISPLAY_NAMES.items():
         expr = (F.when(key == short, F.lit(name)) if expr is None

@@ -44,6 +44,11 @@ def country_scorecard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return growth.country_scorecard(w.registrations, w.countries)
 
 
+def fuel_category_history_job(spark, tables_dir):
+    w = Warehouse(spark, tables_dir)
+    return history.fuel_category_history(w.registrations, w.countries)
+
+
 def monthly_by_fuel_job(spark, tables_dir):
     w = Warehouse(spark, tables_dir)
     return history.monthly_by_fuel(w.registrations, w.countries)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltline.functions import pct_share
+from voltline.functions.scalar import fuel_category
 from voltline.operators.aggregates import sum_by
 from voltline.operators.windows import rolling_mean
 from voltline.plans.common import monthly_fuel_totals, served_rows
@@ -23,6 +24,19 @@ def monthly_by_fuel(regs: DataFrame, countries: DataFrame,
         "country", "date", "fuel_type", "registrations")
 
 
+def fuel_category_history(regs: DataFrame, countries: DataFrame,
+                          since=HISTORY_START) -> DataFrame:
+    """Monthly totals per served country and common fuel category since
+    ``since``, so that countries with different source labels compare.
+
+    Labels without a category, and NULL, form the NULL category.  The labels
+    are mapped after the monthly sums, a few per country and month.
+    """
+    return (monthly_fuel_totals(regs, countries, since)
+            .groupBy("country", "date", fuel_category("fuel_type").alias("fuel_category"))
+            .agg(F.sum("registrations").alias("registrations")))
+
+
 def fuel_history(regs: DataFrame, countries: DataFrame,
                  since=HISTORY_START) -> DataFrame:
     """Monthly registrations per fuel, zero-filled over each country's
@@ -134,6 +148,21 @@ SELECT country, date, fuel_type, sum(registrations) AS registrations
 FROM ({_LISTED}) x WHERE date >= DATE '2018-01-01' GROUP BY country, date, fuel_type
 """
 
+FUEL_CATEGORY_HISTORY_SQL = f"""
+SELECT country, date, CASE
+         WHEN f IN ('bev', 'electricity', 'elektrisch', 'elektrisch/bev') THEN 'BEV'
+         WHEN f IN ('phev', 'petrol/electricity (plug-in)', 'plug-in phev* + rex') THEN 'PHEV'
+         WHEN f IN ('hev', 'petrol/electricity (hybrid)') THEN 'HEV'
+         WHEN f IN ('fhev', 'hybrid hev + mhev') THEN 'FHEV'
+         WHEN f IN ('petrol', 'benzin') THEN 'Petrol'
+         WHEN f = 'diesel' THEN 'Diesel'
+         WHEN f = 'ice' THEN 'ICE'
+         WHEN f IN ('other', 'gas', 'cng', 'wasserstoff/elektrisch', 'diverse') THEN 'Other'
+       END AS fuel_category, sum(registrations) AS registrations
+FROM (SELECT *, lower(trim(fuel_type)) AS f FROM ({_LISTED}) y) x
+WHERE date >= DATE '2018-01-01' GROUP BY ALL
+"""
+
 FUEL_HISTORY_SQL = f"""
 WITH r AS (SELECT * FROM ({_LISTED}) x
            WHERE date >= DATE '2018-01-01' AND fuel_type IS NOT NULL),

@@ -129,9 +129,14 @@ def history_document(hist: DataFrame) -> DataFrame:
         .alias("body"))
 
 
+def _empty_json(*cols: str) -> str:
+    return "{" + ",".join(f'"{c}":[]' for c in cols) + "}"
+
+
 def api_documents(regs: DataFrame, countries: DataFrame,
                   summary: DataFrame) -> DataFrame:
-    """The five documents of every supported country, as
+    """The documents of every supported country (three, and two more where makes
+    are reported; a view without rows gives empty lists), as
     ``(country, document, body)``: ``historicals``, ``top_makers``,
     ``table`` (trailing-year growth), ``table2`` (latest-month growth) and
     ``top_makers2`` (fuel mix of the top makes)."""
@@ -150,9 +155,17 @@ def api_documents(regs: DataFrame, countries: DataFrame,
             makes.top_make_fuel_mix(regs, countries),
             ["make", "fuel_type", "market_share"], [F.col("make"), F.col("fuel_type")])),
     ]
+    empty = {"historicals": '{"date":[],"last_update":null}',
+             "top_makers": _empty_json("make", "bev_sales", "bev_percentage"),
+             "table": _empty_json("fuel_type", "total", "perc_change", "share"),
+             "table2": _empty_json("fuel_type", "total", "perc_change", "share"),
+             "top_makers2": _empty_json("make", "fuel_type", "market_share")}
     out = None
     for name, doc in docs:
-        doc = doc.select("country", F.lit(name).alias("document"), "body")
+        wanted = countries.where("has_makes") if name.startswith("top_makers") else countries
+        doc = (wanted.select("country").distinct().join(doc, "country", "left")
+               .select("country", F.lit(name).alias("document"),
+                       F.coalesce("body", F.lit(empty[name])).alias("body")))
         out = doc if out is None else out.unionByName(doc)
     return out
 

@@ -13,7 +13,9 @@ Warehouse layout (all Parquet):
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from voltline.functions.scalar import fuel_category
 from voltline.plans import adoption, ingest, makes, publish
 from voltline.schema import REGISTRATIONS
 from voltline.sources.sinks import write_table
@@ -34,7 +36,10 @@ def monthly_refresh(spark: SparkSession, csv_lines: DataFrame, sheet_rows: DataF
     added = ingest.load_workbook_fuels(spark, sheet_rows, facts, as_of, rejected)
     report.append(("load_workbook_fuels", "monthly_registrations", added.count()))
 
-    regs = spark.read.schema(REGISTRATIONS).parquet(facts)
+    # The stored labels stay as the feeds wrote them; the summaries need one
+    # vocabulary, or feeds that call battery-electric cars otherwise drop out.
+    regs = spark.read.schema(REGISTRATIONS).parquet(facts).withColumn(
+        "fuel_type", F.coalesce(fuel_category("fuel_type"), "fuel_type"))
     write_table(makes.build_top_makers(regs), f"{base}/top_makers", partition_by=["country"])
     summary = spark.read.parquet(f"{base}/top_makers")
     report.append(("build_top_makers", "top_makers", summary.count()))

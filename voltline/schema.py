@@ -84,6 +84,18 @@ WORKBOOK_FUEL_CATEGORIES = {
     "Diverse": "other",
 }
 
+# The fuel category of each source label, whatever its letter case.
+FUEL_CATEGORIES = {
+    "BEV": ("BEV", "Electricity", "Elektrisch", "Elektrisch/BEV"),
+    "PHEV": ("PHEV", "Petrol/Electricity (plug-in)", "Plug-In PHEV* + REX"),
+    "HEV": ("HEV", "Petrol/Electricity (hybrid)"),
+    "FHEV": ("FHEV", "Hybrid HEV + MHEV"),
+    "Petrol": ("Petrol", "Benzin"),
+    "Diesel": ("Diesel",),
+    "ICE": ("ICE",),
+    "Other": ("Other", "Gas", "CNG", "Wasserstoff/Elektrisch", "Diverse"),
+}
+
 # Workbook layout: the header row number, the header text of column A that
 # heads the make block, the marker that ends the make block, the first label
 # of the fuel block and the block's length in rows.

@@ -22,9 +22,16 @@ def conform_schema(df: DataFrame, schema) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, partition_by=None,
                 mode: str = "overwrite") -> None:
-    """Write ``df`` as a Parquet table, optionally partitioned."""
-    writer = df.write.mode(mode)
+    """Write ``df`` as a Parquet table, optionally partitioned.
+
+    Overwriting replaces the whole table, also partitions that ``df`` lacks,
+    whatever the session's setting.
+    """
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
+        # Few files a partition; Spark splits large ones.
+        writer = df.hint("rebalance", *partition_by).write.mode(mode) \
+            .option("partitionOverwriteMode", "static")
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
