@@ -128,6 +128,7 @@ def _encoded(path: str, decode: bool):
                            for a, b in zip(ends[:-1], ends[1:], strict=True)]
                 yield record_batch(ENCODED, id=batch.column("id")[row:row + len(texts)],
                                    tokens=lists, decoded=decoded)
+        encode.forget()  # the worker goes on to other tasks
     return run
 
 

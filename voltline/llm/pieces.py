@@ -18,7 +18,7 @@ import regex
 from tokenizers import normalizers
 
 #: Words whose tokens a task remembers; then it starts afresh.
-REMEMBERED = 250_000
+REMEMBERED = 200_000
 
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACE = regex.compile(f"[{WHITE}]+").split
@@ -101,8 +101,9 @@ class PieceTokens:
     """
 
     def __init__(self, vocabulary: dict,
-                 encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self.split, self.encode = Splitter(vocabulary), encode
+                 encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
+                 remembered: int = REMEMBERED):
+        self.split, self.encode, self.remembered = Splitter(vocabulary), encode, remembered
         self.forget()
 
     def forget(self) -> None:
@@ -122,7 +123,7 @@ class PieceTokens:
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in one array, and the texts' offsets in it."""
         texts = [SPACE(text) if SEPARATOR(text) else text.split() for text in texts]
-        if len(self.words.number) > REMEMBERED:
+        if len(self.words.number) > self.remembered:
             self.forget()
         if new := set().union(*texts) - self.words.number.keys():
             self.learn(list(new))

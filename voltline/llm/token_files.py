@@ -25,6 +25,8 @@ from voltline.llm.pieces import PieceTokens, read_vocabulary
 from voltline.session import run_dir
 
 END = 1
+#: Words whose tokens a task remembers; the library is slow on new ones.
+REMEMBERED = 700_000
 LAYOUT = {
     "parquet.writer.version": "v2",
     "parquet.enable.dictionary": "true",
@@ -57,7 +59,7 @@ def library_coder(path: str) -> PieceTokens:
         ids = np.array(library.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids)
         return ids, np.append(0, np.flatnonzero(last[ids]) + 1)
 
-    return PieceTokens(read_vocabulary(path), encode)
+    return PieceTokens(read_vocabulary(path), encode, REMEMBERED)
 
 
 def _rows(path: str, end: int):

@@ -38,7 +38,7 @@ SPAN = pa.schema([("id", pa.int64()), ("span", pa.int64())])
 #: A span is the first window's start times this, plus the number of windows.
 SPAN_BASE = 1 << 12
 #: Symbols compared at once in a task, unless one anchor alone has more.
-COMPARE_BYTES = 8 << 20
+COMPARE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
