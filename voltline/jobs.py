@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from voltline.plans import (adoption, forecast, growth, history, ingest, makes,
                             publish, quality)
+from voltline.schema import BEV
 from voltline.session import run_dir
 from voltline.sources.sinks import write_table
 from voltline.sources.tables import Warehouse
@@ -170,9 +171,9 @@ def ever_top_make_series_job(spark, tables_dir):
     return makes.ever_top_make_series(w.registrations, w.countries)
 
 
-def top_make_trend_job(spark, tables_dir):
+def top_make_trend_job(spark, tables_dir, window: int = 3):
     w = Warehouse(spark, tables_dir)
-    return makes.top_make_trend(w.registrations, w.countries)
+    return makes.top_make_trend(w.registrations, w.countries, window)
 
 
 def make_fuel_shares_job(spark, tables_dir):
@@ -180,17 +181,23 @@ def make_fuel_shares_job(spark, tables_dir):
     return makes.make_fuel_shares(w.registrations, w.countries)
 
 
-def first_label_spellings(aliases: DataFrame) -> DataFrame:
-    """All spellings of the alphabetically first manufacturer label."""
-    first = aliases.agg(F.min("label")).scalar()
-    return aliases.where(F.col("label") == first).select(F.col("alias").alias("make"))
+def make_market_share_job(spark, tables_dir, make: str | None = None, fuel: str = BEV,
+                          window: int = 3):
+    """Market share of one manufacturer label (default: the alphabetically first),
+    all its spellings, in one fuel."""
+    w = Warehouse(spark, tables_dir)
+    label = F.lit(make) if make else w.make_aliases.agg(F.min("label")).scalar()
+    spellings = w.make_aliases.where(F.col("label") == label).select(F.col("alias").alias("make"))
+    return makes.make_market_share(w.registrations, w.countries, fuel, spellings, window)
 
 
-def make_market_share_job(spark, tables_dir):
-    """BEV market share of the first manufacturer label, all its spellings."""
-    w = Warehouse(spark, tables_dir)
-    return makes.make_market_share(w.registrations, w.countries, fuel="BEV",
-                                   makes=first_label_spellings(w.make_aliases))
+def export_market_share_csv_job(spark, tables_dir, make: str | None = None, fuel: str = BEV,
+                                window: int = 3):
+    """One CSV per make-reporting country of a manufacturer's market share."""
+    make = make or Warehouse(spark, tables_dir).make_aliases.agg(F.min("label")).first()[0] or "none"
+    share = make_market_share_job(spark, tables_dir, make, fuel, window)
+    return publish.export_market_share_csv(spark, share, run_dir(spark, "market_share_csv"),
+                                           make, fuel, window)
 
 
 def missing_countries_notice_job(spark, tables_dir):
@@ -208,9 +215,15 @@ def _series(spark, tables_dir):
     return w.registrations, forecast.adoption_series(w.registrations, w.countries)
 
 
-def s_curve_job(spark, tables_dir):
+def s_curve_job(spark, tables_dir, window: int = 3):
     _, series = _series(spark, tables_dir)
-    return forecast.s_curve(series)
+    return forecast.s_curve(series, window)
+
+
+def export_s_curve_csv_job(spark, tables_dir, window: int = 3):
+    """One CSV per country, and one for the world, of its adoption curve."""
+    return publish.export_s_curve_csv(spark, s_curve_job(spark, tables_dir, window),
+                                      run_dir(spark, "s_curve_csv"), window)
 
 
 def s_curve_backtest_job(spark, tables_dir):

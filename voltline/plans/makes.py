@@ -129,27 +129,26 @@ def ever_top_make_series(regs: DataFrame, countries: DataFrame,
 
 
 def top_make_trend(regs: DataFrame, countries: DataFrame, window: int = 3,
-                   summary: DataFrame | None = None, k: int = 5) -> DataFrame:
+                   k: int = 5) -> DataFrame:
     """Smoothed monthly BEV sales, one line per make: the all-time top
     makes (``thick``) plus the ever-monthly-top makes not among them
     (``thin``).
 
-    The two rankings give one small (country, make, width) list, at most k
-    makes per country per month; the BEV rows are joined to it once and
-    summed per line and month before smoothing.
+    The facts are read once, for each make's monthly BEV sum; both rankings
+    and the lines come from those sums.
     """
-    if summary is None:
-        summary = build_top_makers(regs)
     bev_rows = filter_supported(regs.select(*_MEASURE).where(is_bev()), countries,
                                 need_makes=True)
-    totals = sum_by(bev_rows, ["country", "make"])
+    monthly = sum_by(bev_rows, ["country", "date", "make"]).checkpoint()
+    totals = sum_by(monthly, ["country", "make"])
     thick = top_k(totals, ["country"], "registrations", k).where(
         F.col("make").isNotNull()).select("country", "make", F.lit("thick").alias("width"))
-    thin = (ever_top_makes(summary, k).join(thick, ["country", "make"], "left_anti")
+    sold = monthly.where("make IS NOT NULL AND registrations > 0").withColumnRenamed(
+        "registrations", "bev_sales")
+    thin = (ever_top_makes(sold, k).join(thick, ["country", "make"], "left_anti")
             .select("country", "make", F.lit("thin").alias("width")))
-    lines_of = F.broadcast(thick.unionByName(thin))
-    lines = sum_by(bev_rows.join(lines_of, ["country", "make"]),
-                   ["country", "make", "width", "date"])
+    # At most k makes per country, and k more per month of its history.
+    lines = monthly.join(F.broadcast(thick.unionByName(thin)), ["country", "make"])
     smoothed = rolling_mean(lines, ["registrations"], window, keys=("country", "make"))
     return smoothed.select("country", "date", "make", "width", "registrations")
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from urllib.parse import unquote as url_unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltline.plans import growth, history, makes
+from voltline.plans import forecast, growth, history, makes
+from voltline.plans.common import monthly_fuel_totals
 
 CSV_COLUMNS = ["date", "fuel_type", "value"]
 # Labels keep their spaces ("BEV " and "BEV" are different fuels).
@@ -89,6 +91,31 @@ def export_top_make_trend_csv(spark: SparkSession, trend: DataFrame, out_dir: st
                           "date DATE, make STRING, width STRING, registrations DOUBLE")
 
 
+def _export_by_country(spark: SparkSession, rows: DataFrame, out_dir: str, suffix: str,
+                       schema: str) -> DataFrame:
+    """One CSV file per country, ``<country>_<suffix>.csv``, with the columns of
+    ``schema``; returns the rows read back with their file name."""
+    named = rows.withColumn("file_name", F.concat("country", F.lit(f"_{suffix}.csv")))
+    write_named_csv(spark, named, out_dir, "file_name", [c.split()[0] for c in schema.split(", ")])
+    return read_named_csv(spark, out_dir, schema)
+
+
+def export_market_share_csv(spark: SparkSession, share: DataFrame, out_dir: str, make: str,
+                            fuel: str, window: int) -> DataFrame:
+    """Write each country's smoothed market share of one manufacturer as one CSV file,
+    ``<country>_<make>_<fuel>_rw<window>.csv``; signs in the names become ``_``."""
+    suffix = re.sub(r"[^\w.-]", "_", f"{make.lower()}_{fuel}_rw{window}")
+    return _export_by_country(spark, share, out_dir, suffix, "date DATE, mkt_share DOUBLE")
+
+
+def export_s_curve_csv(spark: SparkSession, curve: DataFrame, out_dir: str,
+                       window: int) -> DataFrame:
+    """Write each series' adoption curve, with its projection, as one CSV file,
+    ``<country>_s_curve_rw<window>.csv``."""
+    return _export_by_country(spark, curve, out_dir, f"s_curve_rw{window}",
+                              "date DATE, kind STRING, share DOUBLE, fitted DOUBLE")
+
+
 def _field(name: str):
     return lambda row: row[name]
 
@@ -139,17 +166,19 @@ def api_documents(regs: DataFrame, countries: DataFrame,
     are reported; a view without rows gives empty lists), as
     ``(country, document, body)``: ``historicals``, ``top_makers``,
     ``table`` (trailing-year growth), ``table2`` (latest-month growth) and
-    ``top_makers2`` (fuel mix of the top makes)."""
+    ``top_makers2`` (fuel mix of the top makes).  The monthly sums per fuel are
+    worked out once, for three of them."""
+    monthly = monthly_fuel_totals(regs, countries).checkpoint()
     docs = [
-        ("historicals", history_document(history.fuel_history(regs, countries))),
+        ("historicals", history_document(history.fuel_history(monthly, countries))),
         ("top_makers", to_column_json(
             makes.latest_top_makers(summary, countries),
             ["make", "bev_sales", "bev_percentage"], [F.col("make")])),
         ("table", to_column_json(
-            growth.trailing_year_growth(regs, countries),
+            growth.trailing_year_growth(monthly, countries),
             ["fuel_type", "total", "perc_change", "share"], [-F.col("total"), F.col("fuel_type")])),
         ("table2", to_column_json(
-            growth.latest_month_growth(regs, countries),
+            growth.latest_month_growth(monthly, countries),
             ["fuel_type", "total", "perc_change", "share"], [-F.col("total"), F.col("fuel_type")])),
         ("top_makers2", to_column_json(
             makes.top_make_fuel_mix(regs, countries),
@@ -180,6 +209,18 @@ def publish_api_documents(spark: SparkSession, regs: DataFrame, countries: DataF
         .select("country", "document", "body")
 
 
+EXPORT_MARKET_SHARE_CSV_SQL = f"""
+SELECT country || '_' || (SELECT regexp_replace(lower(min(label)), '[^\\w.-]', '_', 'g')
+                          FROM make_aliases) || '_BEV_rw3.csv' AS file_name, date, mkt_share
+FROM ({makes.MAKE_MARKET_SHARE_SQL}) t
+"""
+
+EXPORT_S_CURVE_CSV_SQL = f"""
+SELECT country || '_s_curve_rw3.csv' AS file_name, date, kind, share, fitted
+FROM ({forecast.S_CURVE_SQL}) t
+"""
+
+
 # DuckDB statement stating what the top-make export returns (read back).
 def _export_top_make_trend_sql() -> str:
     return (f"SELECT country || '_top_BEV_manufacturers_rw3.csv' AS file_name, date, make, "

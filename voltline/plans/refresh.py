@@ -3,7 +3,7 @@ the summaries and the published documents from the updated tables.
 
 Warehouse layout (all Parquet):
   monthly_registrations/  served fact table, partitioned by country
-  make_totals/            registrations by make of the workbook countries
+  make_totals/            registrations by make of the workbook countries, partitioned by country
   top_makers/             BEV top-makers summary, partitioned by country
   world_adoption/         world BEV adoption series
   api_documents/          the website's JSON documents, by document

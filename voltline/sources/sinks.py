@@ -62,27 +62,8 @@ def replace_partitions(df: DataFrame, path: str, partition_by=("country",)) -> N
      .parquet(path))
 
 
-# Partition values of one load are listed (and pruned) only up to this many.
-PRUNE_VALUE_LIMIT = 10_000
-
-
-def _only_touched_partitions(candidates: DataFrame, stored: DataFrame, partition_by):
-    """Restrict ``stored`` to the partitions the candidates fall in.
-
-    The distinct partition values of a load (its countries) are a short,
-    size-checked list; as an ``isin`` filter on the partition column they
-    prune the table's file listing.  Past the limit the filter is skipped.
-    """
-    col = partition_by[0]
-    values = candidates.select(col).distinct().limit(PRUNE_VALUE_LIMIT + 1).collect()
-    if len(values) > PRUNE_VALUE_LIMIT:
-        return stored
-    return stored.where(F.col(col).isin(*[v[0] for v in values if v[0] is not None]))
-
-
 def append_unique(spark: SparkSession, df: DataFrame, path: str, keys,
-                  schema, stored_filter=None, partition_by=None,
-                  prune_on=("country", "date")) -> DataFrame:
+                  schema, stored_filter=None, partition_by=None) -> DataFrame:
     """Append the rows of ``df`` whose key is not stored at ``path`` yet.
 
     Keys compare NULL equal to NULL, duplicates within ``df`` collapse, and
@@ -90,25 +71,28 @@ def append_unique(spark: SparkSession, df: DataFrame, path: str, keys,
     rows the keys are compared with; ``partition_by`` keeps the table's
     partition layout.
 
-    Only stored rows sharing a ``prune_on`` value with the candidates are
-    compared: on a partitioned table only the candidates' partitions are
-    listed, and the candidates' (country, date) list is broadcast after a
-    size check, so a month's load reads the matching slice of the table
-    rather than all of it.  Candidates and new rows are checkpointed, so the
-    returned DataFrame lists exactly what was appended (re-evaluating the
-    plan after the append would find nothing new).  A rerun with the same
-    input appends nothing.
+    Only stored rows that share a country and month with the candidates are
+    compared.  The candidates' range of dates is a filter on the stored
+    table's scan, and their (country, date) list, broadcast after a size
+    check, prunes a table partitioned by country, so a month's load reads
+    the matching slice of the table rather than all of it.  Candidates and
+    new rows are checkpointed, so the returned DataFrame lists exactly what
+    was appended (re-evaluating the plan after the append would find nothing
+    new).  A rerun with the same input appends nothing.
     """
     keys = list(keys)
     candidates = df.dropDuplicates(keys).checkpoint()
     stored = read_or_empty(spark, path, schema)
     if stored_filter is not None:
         stored = stored.where(stored_filter)
-    if partition_by:
-        stored = _only_touched_partitions(candidates, stored, partition_by)
-    if prune_on:
-        slice_keys = checked_broadcast(candidates.select(*prune_on).distinct())
-        stored = stored.join(slice_keys, list(prune_on), "left_semi")
-    new_rows = anti_join_null_safe(candidates, stored, keys).checkpoint()
+    new_rows = anti_join_null_safe(candidates, same_months(stored, candidates), keys).checkpoint()
     write_table(new_rows.select(*schema.fieldNames()), path, partition_by, mode="append")
     return new_rows
+
+
+def same_months(stored: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The stored rows of the candidates' countries and months."""
+    first, last = candidates.agg(F.min("date"), F.max("date")).first()
+    in_range = F.col("date").between(F.lit(first), F.lit(last))
+    months = candidates.where(in_range).select("country", "date").distinct()
+    return stored.where(in_range).join(checked_broadcast(months), ["country", "date"], "left_semi")

@@ -3,10 +3,11 @@
 In update mode a micro-batch holds the new, complete values of the groups
 that changed.  Only the table partitions those groups fall in are
 rewritten: their current rows minus the changed keys (NULL keys equal), plus the changed
-rows that should exist.  The merged partitions are staged in a folder of
-their own and then swapped in with dynamic partition overwrite, because a
-Spark job cannot overwrite a path it is reading.  Re-running a batch with
-the same rows gives the same table, so replays after a failure are safe.
+rows that should exist.  The merged partitions are staged in the batch's
+folder beside the stream's progress and then swapped in with dynamic
+partition overwrite, which deletes a partition before it moves the new one
+in.  If a crash comes in between, the replayed batch finds its staged
+partitions complete and swaps in those.
 """
 
 from __future__ import annotations
@@ -19,20 +20,35 @@ from voltline.operators.joins import anti_join_null_safe
 from voltline.sources.sinks import read_or_empty, replace_partitions, table_exists
 
 
+def _finished(spark: SparkSession, batch_dir: str) -> str | None:
+    """Partitions that an earlier attempt at the same batch staged to the end."""
+    jvm = spark.sparkContext._jvm
+    marks = jvm.org.apache.hadoop.fs.Path(f"{batch_dir}/*/_SUCCESS")
+    fs = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(marks)
+    return found[0].getPath().getParent().toString() if found else None
+
+
 def _delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this module created in the same batch."""
+    """Remove a staging folder this module created in the same batch, the mark
+    of its completeness first."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    for name in (f"{path}/_SUCCESS", path):
+        hpath = jvm.org.apache.hadoop.fs.Path(name)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def merge_partitions(spark: SparkSession, changed: DataFrame, table_path: str, keys,
-                     schema, partition_col: str = "country") -> None:
+                     schema, batch_dir: str, partition_col: str = "country") -> None:
     """Replace the rows of ``changed``'s keys in the table at ``table_path``.
 
+    ``batch_dir`` is a folder of this batch alone, the same when it is replayed.
     Groups are only added or updated, never removed, so every touched
     partition receives rows and is swapped in whole.
     """
+    if staged := _finished(spark, batch_dir):
+        replace_partitions(spark.read.schema(schema).parquet(staged), table_path, [partition_col])
+        return
     changed = changed.select(*[f.name for f in schema.fields])
     if not table_exists(spark, table_path):
         # First batch: nothing stored yet, so the changed rows are the table.
@@ -44,9 +60,8 @@ def merge_partitions(spark: SparkSession, changed: DataFrame, table_path: str, k
         touched = changed.select(partition_col).distinct()
         current = current.join(touched, partition_col, "left_semi")
         survivors = anti_join_null_safe(current, changed, list(keys))
-        merged = survivors.unionByName(changed)
-        staging = f"{table_path.rstrip('/')}__merge/{uuid.uuid4().hex}"
-        merged.write.mode("overwrite").parquet(staging)
+        staging = f"{batch_dir}/{uuid.uuid4().hex}"
+        survivors.unionByName(changed).write.parquet(staging)
         staged = spark.read.schema(schema).parquet(staging)
         replace_partitions(staged, table_path, [partition_col])
         _delete_own(spark, staging)

@@ -71,7 +71,7 @@ def stream_monthly_totals(spark: SparkSession, source_dir: str, table_path: str,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_partitions(spark, batch, table_path, ["country", "date", "fuel_type"],
-                         MONTHLY_TOTALS)
+                         MONTHLY_TOTALS, f"{checkpoint}/merged/{batch_id}")
 
     builder = totals.writeStream.outputMode("update").foreachBatch(merge)
     return _run(builder, checkpoint, available_now)
@@ -92,7 +92,7 @@ def stream_refresh_top_makers(spark: SparkSession, source_dir: str, table_path:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_partitions(spark, batch, table_path, ["country", "date", "make"],
-                         TOP_MAKERS_STATE)
+                         TOP_MAKERS_STATE, f"{checkpoint}/merged/{batch_id}")
 
     builder = state.writeStream.outputMode("update").foreachBatch(merge)
     return _run(builder, checkpoint, available_now)
