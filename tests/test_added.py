@@ -3,12 +3,17 @@ import pytest
 from tests.compare import assert_same
 from tests.conftest import duck
 from voltline import jobs
-from voltline.plans import makes, quality
+from voltline.plans import forecast, ingest, makes, quality
 
 CASES = [
     (jobs.make_label_market_share_job, makes.MAKE_LABEL_MARKET_SHARE_SQL),
     (jobs.make_totals_revisions_job, quality.MAKE_TOTALS_REVISIONS_SQL),
     (jobs.breakdown_overlap_check_job, quality.BREAKDOWN_OVERLAP_CHECK_SQL),
+    (jobs.top_make_peak_job, makes.TOP_MAKE_PEAK_SQL),
+    (jobs.build_harmonised_registrations_job, makes.HARMONISED_REGISTRATIONS_SQL),
+    (jobs.adoption_milestones_job, forecast.ADOPTION_MILESTONES_SQL),
+    (jobs.wide_refresh_preview_job, ingest.WIDE_REFRESH_PREVIEW_SQL),
+    (jobs.landed_file_report_job, ingest.LANDED_FILE_REPORT_SQL),
 ]
 
 

@@ -297,3 +297,34 @@ def export_top_make_trend_csv_job(spark, tables_dir):
 def unlisted_make_spellings_job(spark, tables_dir):
     w = Warehouse(spark, tables_dir)
     return quality.unlisted_make_spellings(w.registrations, w.make_aliases)
+
+
+def top_make_peak_job(spark, tables_dir):
+    w = Warehouse(spark, tables_dir)
+    return makes.top_make_peak(w.registrations, w.countries)
+
+
+def build_harmonised_registrations_job(spark, tables_dir):
+    """Write the analysis-ready facts partitioned by country, replacing the
+    whole table; return it read back."""
+    w = Warehouse(spark, tables_dir)
+    facts = makes.harmonised_registrations(w.registrations, w.countries, w.make_aliases)
+    path = f"{run_dir(spark, 'harmonised')}/harmonised_registrations"
+    write_table(facts, path, partition_by=["country"])
+    return spark.read.schema(facts.schema).parquet(path).select(*facts.columns)
+
+
+def adoption_milestones_job(spark, tables_dir, window: int = 3):
+    return forecast.adoption_milestones(s_curve_job(spark, tables_dir, window))
+
+
+def wide_refresh_preview_job(spark, tables_dir):
+    w = Warehouse(spark, tables_dir)
+    return ingest.wide_refresh_preview(w.csv_lines, w.registrations)
+
+
+def landed_file_report_job(spark, tables_dir):
+    """For the month after the newest period that any landed file names."""
+    w = Warehouse(spark, tables_dir)
+    as_of = ingest.landed_run_date(w.csv_lines.select("path").union(w.sheet_rows.select("path")))
+    return ingest.landed_file_report(w.csv_lines, w.sheet_rows, as_of)

@@ -148,19 +148,26 @@ SELECT country, date, fuel_type, sum(registrations) AS registrations
 FROM ({_LISTED}) x WHERE date >= DATE '2018-01-01' GROUP BY country, date, fuel_type
 """
 
+
+def category_sql(label: str) -> str:
+    """The fuel category of a label, stated in SQL."""
+    f = f"lower(trim({label}))"
+    return f"""CASE
+         WHEN {f} IN ('bev', 'electricity', 'elektrisch', 'elektrisch/bev') THEN 'BEV'
+         WHEN {f} IN ('phev', 'petrol/electricity (plug-in)', 'plug-in phev* + rex') THEN 'PHEV'
+         WHEN {f} IN ('hev', 'petrol/electricity (hybrid)') THEN 'HEV'
+         WHEN {f} IN ('fhev', 'hybrid hev + mhev') THEN 'FHEV'
+         WHEN {f} IN ('petrol', 'benzin') THEN 'Petrol'
+         WHEN {f} = 'diesel' THEN 'Diesel'
+         WHEN {f} = 'ice' THEN 'ICE'
+         WHEN {f} IN ('other', 'gas', 'cng', 'wasserstoff/elektrisch', 'diverse') THEN 'Other'
+       END"""
+
+
 FUEL_CATEGORY_HISTORY_SQL = f"""
-SELECT country, date, CASE
-         WHEN f IN ('bev', 'electricity', 'elektrisch', 'elektrisch/bev') THEN 'BEV'
-         WHEN f IN ('phev', 'petrol/electricity (plug-in)', 'plug-in phev* + rex') THEN 'PHEV'
-         WHEN f IN ('hev', 'petrol/electricity (hybrid)') THEN 'HEV'
-         WHEN f IN ('fhev', 'hybrid hev + mhev') THEN 'FHEV'
-         WHEN f IN ('petrol', 'benzin') THEN 'Petrol'
-         WHEN f = 'diesel' THEN 'Diesel'
-         WHEN f = 'ice' THEN 'ICE'
-         WHEN f IN ('other', 'gas', 'cng', 'wasserstoff/elektrisch', 'diverse') THEN 'Other'
-       END AS fuel_category, sum(registrations) AS registrations
-FROM (SELECT *, lower(trim(fuel_type)) AS f FROM ({_LISTED}) y) x
-WHERE date >= DATE '2018-01-01' GROUP BY ALL
+SELECT country, date, {category_sql('fuel_type')} AS fuel_category,
+       sum(registrations) AS registrations
+FROM ({_LISTED}) x WHERE date >= DATE '2018-01-01' GROUP BY ALL
 """
 
 FUEL_HISTORY_SQL = f"""

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from voltline.functions import (country_label, pct_share, round_half_away,
                                 zero_if_null)
+from voltline.functions.scalar import fuel_category
 from voltline.operators.aggregates import count_where, sum_by, sum_where
 from voltline.operators.filters import filter_supported
 from voltline.operators.joins import checked_broadcast
 from voltline.operators.topk import top_k
 from voltline.operators.windows import rolling_mean
 from voltline.plans.common import is_bev, served_rows
+from voltline.plans.history import category_sql
 from voltline.schema import BEV, FACT_COLUMNS, MAKE_SHARE_START
 
 _MEASURE = ["country", "date", "fuel_type", "make", "registrations"]
@@ -128,11 +130,9 @@ def ever_top_make_series(regs: DataFrame, countries: DataFrame,
     return _with_width(bev_rows.join(kept, ["country", "make"], "left_semi"), "thin")
 
 
-def top_make_trend(regs: DataFrame, countries: DataFrame, window: int = 3,
-                   k: int = 5) -> DataFrame:
-    """Smoothed monthly BEV sales, one line per make: the all-time top
-    makes (``thick``) plus the ever-monthly-top makes not among them
-    (``thin``).
+def _charted_sales(regs: DataFrame, countries: DataFrame, k: int) -> DataFrame:
+    """Monthly BEV sales of the charted makes: the all-time top makes
+    (``thick``) plus the ever-monthly-top makes not among them (``thin``).
 
     The facts are read once, for each make's monthly BEV sum; both rankings
     and the lines come from those sums.
@@ -148,11 +148,39 @@ def top_make_trend(regs: DataFrame, countries: DataFrame, window: int = 3,
     thin = (ever_top_makes(sold, k).join(thick, ["country", "make"], "left_anti")
             .select("country", "make", F.lit("thin").alias("width")))
     # At most k makes per country, and k more per month of its history.
-    lines = monthly.join(F.broadcast(thick.unionByName(thin)), ["country", "make"])
-    smoothed = rolling_mean(lines, ["registrations"], window, keys=("country", "make"))
+    return monthly.join(F.broadcast(thick.unionByName(thin)), ["country", "make"])
+
+
+def top_make_trend(regs: DataFrame, countries: DataFrame, window: int = 3,
+                   k: int = 5) -> DataFrame:
+    """Smoothed monthly BEV sales of the charted makes, one line per make."""
+    smoothed = rolling_mean(_charted_sales(regs, countries, k), ["registrations"], window,
+                            keys=("country", "make"))
     return smoothed.select("country", "date", "make", "width", "registrations")
 
 
+def top_make_peak(regs: DataFrame, countries: DataFrame, k: int = 5) -> DataFrame:
+    """The largest monthly BEV sales of any charted make per country, to scale
+    its chart, and where it occurs (ties: earliest date, then first make).
+    Sales are not smoothed, so that no window's line rises above the peak."""
+    sales = _charted_sales(regs, countries, k).where(F.col("registrations").isNotNull())
+    top = F.min(F.struct((-F.col("registrations")).alias("below"), "date", "make"))
+    return sales.groupBy("country").agg(top.alias("top")).select(
+        "country", (-F.col("top.below")).alias("peak"), "top.date", "top.make")
+
+
+def harmonised_registrations(regs: DataFrame, countries: DataFrame,
+                             aliases: DataFrame) -> DataFrame:
+    """Analysis-ready facts of the served countries: one fuel vocabulary, one
+    spelling per manufacturer, loads stored twice counted once, one row per
+    (country, date, fuel_category, make)."""
+    loads = filter_supported(regs.select(*FACT_COLUMNS), countries).distinct()
+    return (resolve_make_aliases(loads, aliases)
+            .groupBy("country", "date", fuel_category("fuel_type").alias("fuel_category"), "make")
+            .agg(F.sum("registrations").alias("registrations"), F.count(F.lit(1)).alias("n_rows"),
+                 F.max("loaded_at").alias("last_loaded_at")))
+
+
 def make_fuel_shares(regs: DataFrame, countries: DataFrame) -> DataFrame:
     """Every make's monthly share of each fuel's registrations, for the
     make-reporting countries; a NULL make is its own group."""
@@ -341,6 +369,26 @@ w AS (SELECT *, avg(v) OVER (PARTITION BY country, make ORDER BY date
 SELECT country, date, make, width, m AS registrations FROM w WHERE n = 3
 """
 
+TOP_MAKE_PEAK_SQL = f"""
+WITH k AS (SELECT country, make FROM ({TOP_BEV_MAKE_SERIES_SQL}) a
+           UNION SELECT country, make FROM ({EVER_TOP_MAKE_SERIES_SQL}) b),
+s AS (SELECT r.country, r.date, r.make, sum(r.registrations) AS v
+      FROM monthly_registrations r JOIN k ON r.country = k.country AND r.make = k.make
+      WHERE r.fuel_type = 'BEV' GROUP BY ALL HAVING v IS NOT NULL)
+SELECT country, v AS peak, date, make FROM (
+  SELECT *, row_number() OVER (PARTITION BY country ORDER BY v DESC, date, make) AS n FROM s) x
+WHERE n = 1
+"""
+
+HARMONISED_REGISTRATIONS_SQL = f"""
+SELECT r.country, r.date, {category_sql('r.fuel_type')} AS fuel_category,
+       coalesce(a.label, r.make) AS make, sum(r.registrations) AS registrations,
+       count(*) AS n_rows, max(r.loaded_at) AS last_loaded_at
+FROM (SELECT DISTINCT * FROM monthly_registrations
+      WHERE country IN (SELECT country FROM countries)) r
+LEFT JOIN make_aliases a ON r.make = a.alias GROUP BY ALL
+"""
+
 MAKE_FUEL_SHARES_SQL = f"""
 WITH g AS (SELECT country, date, fuel_type, make, sum(registrations) AS registrations
            FROM ({_MAKE_COUNTRIES}) x WHERE fuel_type IS NOT NULL GROUP BY 1, 2, 3, 4),
