@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count, islice
 
 import numpy as np
 import regex
@@ -48,13 +49,14 @@ class Splitter:
         if [s["type"] for s in steps] != ["NFC", "Replace", "Lowercase"] or split["type"] != "Split":
             raise ValueError("only vocabularies with NFC, lower case and a split pattern are read")
         pattern = split["pattern"]["Regex"].replace(r"[^\s", f"[^{WHITE}")
-        self.pieces = regex.compile(pattern, regex.V0).findall
+        self.pieces = regex.compile(f"{pattern}|\n", regex.V0).findall
         self.special = {t["content"]: t["id"] for t in vocabulary["added_tokens"]}
         found = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
         self.parts = regex.compile(f"({found})").split if found else lambda text: [text]
 
     def __call__(self, text: str) -> list[str]:
-        """Special tokens are pieces of their own, found before anything else."""
+        """The pieces, line feeds among them.  Special tokens are pieces of their
+        own, found before anything else."""
         if len(parts := self.parts(text)) == 1:
             return self.plain(text)
         return [piece for part in parts
@@ -75,21 +77,22 @@ def gather(ids: np.ndarray, ends: np.ndarray, chosen: np.ndarray) -> tuple[np.nd
 
 
 class Lists:
-    """Numbered lists of token ids in one flat array."""
+    """Lists of token ids in one flat array, each worked out once for its name."""
 
-    def __init__(self):
-        self.number: dict[str, int] = {}
+    def __init__(self, make: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+        self.make, self.number = make, defaultdict(count().__next__)
         self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
-    def add(self, names: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
-        self.number.update(zip(names, range(len(self.number), len(self.number) + len(names)),
-                               strict=True))
+    def add(self, ids: np.ndarray, ends: np.ndarray) -> None:
         self.ends = np.append(self.ends, self.ends[-1] + ends[1:])
         self.ids = np.concatenate([self.ids, ids]).astype(np.int32)
 
-    def __call__(self, names: Iterable[str], count: int) -> tuple[np.ndarray, np.ndarray]:
-        return gather(self.ids, self.ends, np.fromiter(map(self.number.__getitem__, names),
-                                                       np.int64, count))
+    def __call__(self, names: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The names' ids in one array, and the names' offsets in it."""
+        chosen = np.fromiter(map(self.number.__getitem__, names), np.int64)  # numbers new names
+        if new := len(self.number) - len(self.ends) + 1:
+            self.add(*self.make([*islice(reversed(self.number), new)][::-1]))
+        return gather(self.ids, self.ends, chosen)
 
 
 class PieceTokens:
@@ -107,26 +110,24 @@ class PieceTokens:
         self.forget()
 
     def forget(self) -> None:
-        self.words, self.pieces = Lists(), Lists()
-        special = self.split.special
-        self.pieces.add(list(special), np.array(list(special.values())), np.arange(len(special) + 1))
-
-    def learn(self, words: list[str]) -> None:
-        pieces = [self.split(word) for word in words]
-        new = list({p for word in pieces for p in word} - self.pieces.number.keys())
-        if new:
-            self.pieces.add(new, *self.encode(new))
-        sizes = np.array([0, *map(len, pieces)])
-        ids, ends = self.pieces(chain.from_iterable(pieces), sizes.sum())
-        self.words.add(words, ids, ends[np.cumsum(sizes)])
+        self.words, self.pieces = Lists(self.learn), Lists(self.encode)
+        known = {"\n": [], **{name: [i] for name, i in self.split.special.items()}}
+        for name in known:
+            self.pieces.number[name]
+        self.pieces.add(np.array(sum(known.values(), []), np.int32),
+                        np.cumsum([0, *map(len, known.values())]))
+
+    def learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All words are split as one text, a line each."""
+        pieces = self.split("\n".join([*words, ""]))
+        ids, ends = self.pieces(pieces)
+        lines = np.fromiter(map("\n".__eq__, pieces), bool, len(pieces))
+        return ids, np.append(0, ends[1:][lines])
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in one array, and the texts' offsets in it."""
         texts = [SPACE(text) if SEPARATOR(text) else text.split() for text in texts]
         if len(self.words.number) > self.remembered:
             self.forget()
-        if new := set().union(*texts) - self.words.number.keys():
-            self.learn(list(new))
-        sizes = np.array([0, *map(len, texts)])
-        ids, ends = self.words(chain.from_iterable(texts), sizes.sum())
-        return ids, ends[np.cumsum(sizes)]
+        ids, ends = self.words(chain.from_iterable(texts))
+        return ids, ends[np.cumsum([0, *map(len, texts)])]
