@@ -26,7 +26,7 @@ from voltline.session import run_dir
 
 END = 1
 #: Words whose tokens a task remembers; the library is slow on new ones.
-REMEMBERED = 700_000
+REMEMBERED = 500_000
 LAYOUT = {
     "parquet.writer.version": "v2",
     "parquet.enable.dictionary": "true",
