@@ -15,11 +15,31 @@ BODY = "<p>A long sentence, with commas, and more. Another one follows it here.<
     ("<body><script>var t='</p>';</script><!-- <p>x</p> --><p title='a>b'>ok</p><style>p{}", "ok"),
     (f"<body><div><p>Menu</p></div><section>{BODY * 3}</section></body>",
      "\n".join(["A long sentence, with commas, and more. Another one follows it here."] * 3)),
+    ("<h1>Title<div>inside, of it</div></h1>", "Title\ninside, of it"),
 ])
 def test_main_text(page, text):
     assert main_text(page) == text
 
 
+PARAGRAPH = "One sentence of plain words that fill the line. Then a second one of them."
+QUOTE = "A quotation, long, full of marks; it goes on, and on, and on. " * 9 + "End."
+MENU = "<div><ul>" + "<li><a href=/>An entry of the menu</a>" * 20 + "</ul></div>"
+
+
+@pytest.mark.parametrize("article", ["article", "main", "section"])
+@pytest.mark.parametrize("inner", ["blockquote", "div", "ul><li", "table><tr><td", "section"])
+def test_articles_keep_what_stands_beside_their_longest_part(article, inner):
+    page = (f"<body>{MENU}<{article}><h1>Title</h1>" + f"<p>{PARAGRAPH}</p>" * 10
+            + f"<{inner}><p>{QUOTE}</p></{inner.split('>')[0]}></{article}></body>")
+    assert main_text(page) == "\n".join(["Title", *[PARAGRAPH] * 10, QUOTE])
+
+
+@pytest.mark.parametrize("article", ["article", "div"])
+def test_titles_stay_when_an_inner_element_holds_the_text(article):
+    page = f"<body>{MENU}<{article}><h1>Title</h1><div><p>{QUOTE}</p></div></{article}></body>"
+    assert main_text(page) == f"Title\n{QUOTE}"
+
+
 def test_long_and_broken_pages_end(spark):
     broken = ["<p a='" * 20_000, "<" * 100_000, "<div>" * 3_000 + "x", "<!--" * 50_000, None]
     rows = [(i, page, None, "clash") for i, page in enumerate(broken)]

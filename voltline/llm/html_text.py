@@ -4,8 +4,9 @@ A tag path is the chain of elements from the root to a block of text.  Articles
 put much text and punctuation on few paths; menus and notices put little on
 many.  Per page, text length and punctuation are summed by path and set against
 the number of blocks there, smoothed with the neighbouring paths in page order,
-and fused into one score.  The smallest element that holds most of the score is
-the article; paths outside it are below the threshold.
+and fused into one score.  The article or main element with most of the score is
+the article.  Where a page marks none, it is the smallest element that holds the
+title and nearly all text.  All of its blocks are kept, however low their score.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +22,10 @@ from pyspark.sql import functions as F
 
 from voltline.llm.common import on_executors, record_batch
 
-#: Share of a page's score that the article holds at least.
+#: Share of a page's score that a marked article holds at least.
 THRESHOLD = 0.6
+#: Share of the text outside links that an unmarked article holds at least.
+NEARLY_ALL = 0.95
 #: Weight of paths that the page itself marks as its article.
 MARKED = 10
 
@@ -37,6 +41,11 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt "
     "ruby s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements by which a page marks its article.
+ARTICLE = frozenset({"article", "main"})
+HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+#: Elements that are part of an article, however much of its text they hold.
+PARTS = HEADINGS | frozenset("blockquote details dl figure ol pre table ul".split())
 #: Elements that never hold the article's own text.
 ASIDE = frozenset("head nav footer aside form button select dialog menu fieldset object".split())
 #: Words in class, id or role that mark such elements.
@@ -54,30 +63,48 @@ PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟،]")
 TEXT = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
 
 
-def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """Blocks of text in page order, each with its path, without asides."""
-    out: list[tuple[tuple[str, ...], str]] = []
+class Block(NamedTuple):
+    path: tuple[str, ...]
+    #: Where each element on the path starts: siblings share a path, not a place.
+    elements: tuple[int, ...]
+    text: str
+    #: Characters outside links.
+    size: int
+
+
+def blocks(page: str) -> list[Block]:
+    """Blocks of text in page order, without asides."""
+    out: list[Block] = []
     path: list[str] = []
+    elements: list[int] = []
     aside: list[bool] = []
     line: list[str] = []
+    links: list[str] = []
+    linked = False
 
     def close(depth: int) -> None:
         flush()
-        del path[depth:], aside[depth:]
+        del path[depth:], elements[depth:], aside[depth:]
 
     def flush() -> None:
         if line:
             text = " ".join(html.unescape("".join(line)).split())
             if text and not (aside and aside[-1]):
-                out.append((tuple(path), text))
+                link = " ".join(html.unescape("".join(links)).split())
+                out.append(Block(tuple(path), tuple(elements), text, len(text) - len(link)))
             line.clear()
+            links.clear()
 
     at = 0
     for tag in MARKUP.finditer(page):
         if tag.start() > at:
             line.append(page[at:tag.start()])
+            if linked:
+                links.append(line[-1])
         at = tag.end()
         name = (tag[3] or "").lower()
+        if name == "a":
+            linked = not tag[2]
         if not name or name in INLINE:
             continue
         if name in EMPTY:
@@ -100,15 +127,16 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                or name not in ("html", "body", "article", "main") and bool(ASIDE_NAME.search(names)))
         aside.append(off or bool(aside and aside[-1]))
         path.append(name)
+        elements.append(at)
     line.append(page[at:])
     flush()
     return out
 
 
-def path_scores(found: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
+def path_scores(found: list[Block]) -> dict[tuple[str, ...], float]:
     """Each path's share of the page: length and punctuation a block, smoothed and fused."""
     sums: dict[tuple[str, ...], list[int]] = {}
-    for path, text in found:
+    for path, _, text, _ in found:
         entry = sums.setdefault(path, [0, 0, 0])
         entry[0] += len(text)
         entry[1] += len(PUNCTUATION.findall(text))
@@ -118,25 +146,44 @@ def path_scores(found: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...
     for i, (path, (length, _, _)) in enumerate(sums.items()):
         near = ratios[max(0, i - 1):i + 2]
         text, marks = (0.5 * ratios[i][k] + 0.5 * sum(r[k] for r in near) / len(near) for k in (0, 1))
-        scores[path] = length * text * (1 + marks) * (MARKED if {"article", "main"} & {*path} else 1)
+        scores[path] = length * text * (1 + marks) * (MARKED if ARTICLE & {*path} else 1)
     total = sum(scores.values()) or 1
     return {path: score / total for path, score in scores.items()}
 
 
+def marked_article(found: list[Block], threshold: float) -> list[Block]:
+    """The blocks of the outermost article or main element, if it holds most of the score."""
+    marked: dict[tuple[str, ...], float] = {}
+    for path, score in path_scores(found).items():
+        end = next((i for i, name in enumerate(path, 1) if name in ARTICLE), None)
+        if end:
+            marked[path[:end]] = marked.get(path[:end], 0) + score
+    best = max(marked, key=marked.get, default=())
+    return [b for b in found if b.path[:len(best)] == best] if marked.get(best, 0) >= threshold else []
+
+
+def unmarked_article(found: list[Block]) -> list[Block]:
+    """The blocks of the smallest element that holds the title and nearly all text."""
+    # The title is the first heading of the highest rank.
+    title = min((b for b in found if b.path and b.path[-1] in HEADINGS),
+                key=lambda b: b.path[-1], default=None)
+    depth, least = 0, max(1, NEARLY_ALL * sum(b.size for b in found))
+    while True:
+        inner: dict[int, int] = {}
+        for b in found:
+            if len(b.path) > depth + 1 and b.path[depth] not in PARTS:
+                inner[b.elements[depth]] = inner.get(b.elements[depth], 0) + b.size
+        best = max(inner, key=inner.get, default=None)
+        if best is None or inner[best] < least or title and title.elements[depth] != best:
+            return found
+        found = [b for b in found if len(b.path) > depth and b.elements[depth] == best]
+        depth += 1
+
+
 def main_text(page: str, threshold: float = THRESHOLD) -> str:
     """The article's blocks, one a line."""
     found = blocks(page)
-    article, scores = (), path_scores(found)
-    while True:  # go down while one element alone holds the text
-        inner: dict[tuple[str, ...], float] = {}
-        for path, score in scores.items():
-            if len(path) > len(article) + 1 and path[:len(article)] == article:
-                inner[path[:len(article) + 1]] = inner.get(path[:len(article) + 1], 0) + score
-        best = max(inner, key=inner.get, default=None)
-        if best is None or inner[best] < threshold:
-            break
-        article = best
-    return "\n".join(text for path, text in found if path[:len(article)] == article)
+    return "\n".join(b.text for b in marked_article(found, threshold) or unmarked_article(found))
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
