@@ -40,6 +40,30 @@ def test_titles_stay_when_an_inner_element_holds_the_text(article):
     assert main_text(page) == f"Title\n{QUOTE}"
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><meta charset=utf-8><title>x</title><body>{}</body></html>",
+    "<html><head><title>x</title>{}</html>",
+    "<body><div class='has-sidebar'>{}</div></body>",
+    "<body><div class='page no-sidebar'>{}</div></body>",
+    "<body><div class='sidebar'><article>{}</article></div><div>Menu</div></body>",
+    "<body><form id=page class=search><main><header>{}</header></main></form></body>",
+])
+def test_wrappers_of_the_article_are_no_asides(page):
+    text = f"<h1>Title</h1><h2 id='social-history'>Past</h2><h2 id=comments>Now</h2>{BODY}"
+    assert main_text(page.format(text)) == (
+        "Title\nPast\nNow\nA long sentence, with commas, and more. Another one follows it here.")
+
+
+@pytest.mark.parametrize("aside", [
+    "class='site-footer'", "class='box cookie-banner'", "id=related-posts", "id='comments'"])
+@pytest.mark.parametrize("article", ["article", "div"])
+def test_asides_and_the_articles_in_them_are_left_out(aside, article):
+    page = (f"<{article}><h1>Title</h1>{BODY * 2}</{article}>"
+            f"<div {aside}><p>Short.</p><article>{BODY}</article><article>{BODY}</article></div>")
+    assert main_text(page) == "\n".join(
+        ["Title", *["A long sentence, with commas, and more. Another one follows it here."] * 2])
+
+
 def test_long_and_broken_pages_end(spark):
     broken = ["<p a='" * 20_000, "<" * 100_000, "<div>" * 3_000 + "x", "<!--" * 50_000, None]
     rows = [(i, page, None, "clash") for i, page in enumerate(broken)]

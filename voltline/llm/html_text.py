@@ -34,7 +34,7 @@ MARKUP = re.compile(
     r"|<(script|style|noscript|template|textarea|title|svg|iframe|xmp)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
     r"""|<(/?)([a-z][a-z0-9:-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|</?[a-z][^>]*+(?:>|\Z)|<[!?][^>]*+(?:>|\Z)", re.IGNORECASE | re.DOTALL)
-NAMED = re.compile(r"""\b(?:class|id|role)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]++))""", re.IGNORECASE)
+NAMED = re.compile(r"""\b(class|id|role)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]++))""", re.IGNORECASE)
 
 #: Elements inside a line of text.
 INLINE = frozenset(
@@ -47,17 +47,24 @@ HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 #: Elements that are part of an article, however much of its text they hold.
 PARTS = HEADINGS | frozenset("blockquote details dl figure ol pre table ul".split())
 #: Elements that never hold the article's own text.
-ASIDE = frozenset("head nav footer aside form button select dialog menu fieldset object".split())
-#: Words in class, id or role that mark such elements.
+ASIDE = frozenset("nav footer aside form button select dialog menu fieldset object".split())
+#: Names in class, id or role that mark such elements.  Each word counts: a sidebar and a
+#: site-footer are asides, but has-sidebar is a page's layout and social-history a subject.
+ASIDE_WORD = (
+    r"(?:ads?|advert[^\W_]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|"
+    r"modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo[^\W_]*|related|replies|"
+    r"search|share|sharing|sidebar|social|sponsor[^\W_]*|subscribe|toolbar|widgets?|contentinfo|"
+    r"complementary)")
 ASIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
-    r"masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|"
-    r"related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?|"
-    r"contentinfo|complementary)(?:$|[\s_-])", re.IGNORECASE)
+    r"(?<!\S)(?:(?:site|page|global|main|primary|secondary|top|bottom)[_-]+)?" + ASIDE_WORD
+    + r"(?:[_-]+(?:" + ASIDE_WORD + r"|section|block|box|form|list|links?|buttons?|icons?|posts?|"
+    r"articles?|\d+))*(?!\S)", re.IGNORECASE)
 #: An element that starts inside another of the same set ends it.
 SIBLINGS = {name: names for names in (
     frozenset({"li"}), frozenset({"dt", "dd"}), frozenset({"tr"}), frozenset({"td", "th"}),
     frozenset({"option"})) for name in names}
+#: What an open element's text is, besides the page's own (0).
+ASIDE_TEXT, INSIDE_ARTICLE = 1, 2
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟،]")
 
 TEXT = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
@@ -73,11 +80,15 @@ class Block(NamedTuple):
 
 
 def blocks(page: str) -> list[Block]:
-    """Blocks of text in page order, without asides."""
+    """Blocks of text in page order, without asides.
+
+    An article inside an aside is a comment or a teaser, unless it is the page's own.
+    """
     out: list[Block] = []
+    inside: list[bool] = []
     path: list[str] = []
     elements: list[int] = []
-    aside: list[bool] = []
+    aside: list[int] = []
     line: list[str] = []
     links: list[str] = []
     linked = False
@@ -89,9 +100,10 @@ def blocks(page: str) -> list[Block]:
     def flush() -> None:
         if line:
             text = " ".join(html.unescape("".join(line)).split())
-            if text and not (aside and aside[-1]):
+            if text and (not aside or aside[-1] != ASIDE_TEXT):
                 link = " ".join(html.unescape("".join(links)).split())
                 out.append(Block(tuple(path), tuple(elements), text, len(text) - len(link)))
+                inside.append(bool(aside and aside[-1]))
             line.clear()
             links.clear()
 
@@ -105,7 +117,7 @@ def blocks(page: str) -> list[Block]:
         name = (tag[3] or "").lower()
         if name == "a":
             linked = not tag[2]
-        if not name or name in INLINE:
+        if not name or name in INLINE or name == "head":  # text after a head's tag is the body's
             continue
         if name in EMPTY:
             line.append(" ") if name != "hr" else flush()
@@ -121,15 +133,30 @@ def blocks(page: str) -> list[Block]:
         if name in SIBLINGS and path and path[-1] in SIBLINGS[name]:
             close(len(path) - 1)
         flush()
-        names = " ".join(a or b or c for a, b, c in NAMED.findall(tag[4]))
+        # Headings and paragraphs often have ids made from their text.
+        names = " ".join(a or b or c for kind, a, b, c in NAMED.findall(tag[4])
+                         if kind.lower() != "id" or name not in HEADINGS and name != "p")
+        own = not ARTICLE & {*path}
+        state = aside[-1] if aside else 0
         # An article's own header holds its title.
-        off = (name in ASIDE or name == "header" and "article" not in path
-               or name not in ("html", "body", "article", "main") and bool(ASIDE_NAME.search(names)))
-        aside.append(off or bool(aside and aside[-1]))
+        if (name in ASIDE or name == "header" and own
+                or name not in ("html", "body", "article", "main") and ASIDE_NAME.search(names)):
+            state = ASIDE_TEXT
+        elif own and state and name in ARTICLE:  # no aside holds a page's main element
+            state = INSIDE_ARTICLE if name == "article" else 0
+        aside.append(state)
         path.append(name)
         elements.append(at)
     line.append(page[at:])
     flush()
+    if any(inside):
+        sizes: dict[int, int] = {}
+        for b, hidden in zip(out, inside, strict=True):
+            place = b.elements[b.path.index("article")] if hidden else -1
+            sizes[place] = sizes.get(place, 0) + b.size
+        marked = any(ARTICLE & {*b.path} for b, hidden in zip(out, inside, strict=True) if not hidden)
+        if marked or max(sizes, key=sizes.get) == -1:
+            out = [b for b, hidden in zip(out, inside, strict=True) if not hidden]
     return out
 
 
