@@ -1,9 +1,12 @@
 import random
+from dataclasses import replace
 
+import numpy as np
 import pytest
 
-from voltline.llm.substring_dedup import remove_repeated_words
-from voltline.llm.suffix_dedup import cut_repeats
+from voltline.llm import windows
+from voltline.llm.substring_dedup import remove_repeated_words, word_windows
+from voltline.llm.suffix_dedup import byte_windows, cut_repeats
 
 SCHEMA = "text string, doc_id long, id string, spans int"
 
@@ -71,6 +74,33 @@ def test_remove_repeated_words_equals_brute_force(spark, seed, length):
     assert {r.id: (r.kept, r.n_words, r.n_removed) for r in got} == words_by_hand(rows, length)
 
 
+@pytest.mark.parametrize("seed", [7, 8])
+def test_split_anchors_equal_brute_force(spark, monkeypatch, seed):
+    monkeypatch.setattr(windows, "ANCHOR_ROWS", 2)
+    rows = corpus(seed, 5)
+    df = spark.createDataFrame(rows + rows[9:12], SCHEMA).repartition(5)
+    assert {r.id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans)
+            for r in cut_repeats(df, length=20).collect()} == cut_by_hand(rows, 20)
+    assert {r.id: (r.kept, r.n_words, r.n_removed)
+            for r in remove_repeated_words(df, length=5).collect()} == words_by_hand(rows, 5)
+
+
+@pytest.mark.parametrize("kind", [byte_windows(100), word_windows(35)])
+def test_a_line_in_many_surroundings_is_not_compared_in_one_task(spark, kind):
+    rng = random.Random(9)
+    line = " ".join(f"line{i}" for i in range(20))
+    rows = [(" ".join([*(str(rng.random()) for _ in range(30)), line,
+                       *(str(rng.random()) for _ in range(30))]), i, "", 0) for i in range(3000)]
+
+    def repeats(symbols, starts, groups):
+        assert np.bincount(groups).max() <= 1000 * (kind.length - kind.prefix + 1)
+        return kind.repeats(symbols, starts, groups)
+
+    found = windows.repeated_windows(spark.createDataFrame(rows, SCHEMA), "doc_id", "text",
+                                     replace(kind, repeats=repeats))
+    assert found.where("spans IS NOT NULL").count() == (2999 if kind.keep_first else 0)
+
+
 def test_empty_table_and_repeated_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert cut_repeats(empty).count() == remove_repeated_words(empty).count() == 0

@@ -1,7 +1,8 @@
 """Removes every copy of long word sequences that occur more than once.
 
 Suffixes are split into groups by a prefix, one group a subtree of the corpus'
-suffix tree that fits in memory.  A subtree is kept in its array form: sorted
+suffix tree.  A group too large for a task is split again, by the whole window,
+so that each one fits in memory.  A subtree is kept in its array form: sorted
 suffixes and the lengths of the prefixes that neighbours share.  A deep inner
 node is a run of neighbours that share at least a whole window; its leaves are
 the places of a maximal repeat.

@@ -12,6 +12,9 @@ that follow each other mostly share their anchor and travel as one row (a
 2. What is left, one stretch of each kind where an anchor has several kinds
    (the edges of shared passages), travels with its symbols to be compared
    window by window; the caller says how.
+3. An anchor with more kinds than a task should hold is split further: its
+   windows are filed one by one under their whole length.  Equal ones are
+   counted before they travel, so no group grows with the corpus.
 
 A stretch occurs about once per document, so that even a passage which all
 documents hold is a small share of the rows of a partition.
@@ -32,13 +35,15 @@ from voltline.llm.hashing import BASE, Runs, mix
 
 STRETCH = pa.schema([("anchor", pa.int64()), ("stretch", pa.int64()),
                      ("id", pa.int64()), ("span", pa.int64()), ("known", pa.bool_())])
-SYMBOLS = pa.schema([("anchor", pa.int64()), ("id", pa.int64()), ("span", pa.int64()),
-                     ("symbols", pa.binary())])
+EDGES = pa.schema([("anchor", pa.int64()), ("id", pa.int64()), ("span", pa.int64()),
+                   ("symbols", pa.binary()), ("whole", pa.int64())])
 SPAN = pa.schema([("id", pa.int64()), ("span", pa.int64())])
 #: A span is the first window's start times this, plus the number of windows.
 SPAN_BASE = 1 << 12
 #: Symbols compared at once in a task, unless one anchor alone has more.
 COMPARE_BYTES = 4 << 20
+#: Stretches of one anchor that are compared in one task; with more, the anchor is split.
+ANCHOR_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -129,23 +134,37 @@ def _stretch_rows(kind: Windows):
     return run
 
 
-def _symbol_rows(kind: Windows):
+def _edge_rows(kind: Windows):
+    """The symbols of each stretch asked for, or the fingerprints of all its windows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, asked = batch.column("id").to_pylist(), batch.column("asked")
             for row, end, data, offsets in text_chunks(batch.column("text")):
                 symbols, ends = kind.raw(data, offsets)
                 out = {"anchor": [], "id": [], "span": [], "symbols": []}
+                split = []
                 for i in range(row, end):
                     base = ends[i - row]
                     for item in asked[i].as_py():
                         start, count = divmod(item["span"], SPAN_BASE)
+                        if item["split"]:
+                            split.append((item["anchor"], ids[i], base, start, count))
+                            continue
                         out["anchor"].append(item["anchor"])
                         out["id"].append(ids[i])
                         out["span"].append(item["span"])
                         out["symbols"].append(
                             symbols[base + start:base + start + count - 1 + kind.length].tobytes())
-                yield record_batch(SYMBOLS, **out)
+                yield record_batch(EDGES, **out, whole=[None] * len(out["id"]))
+                if split:
+                    anchor, doc, base, start, count = np.array(split, np.int64).T
+                    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                    start = np.repeat(start, count) + nth
+                    at = np.repeat(base, count) + start
+                    whole = Runs(kind.codes(data, offsets)[0])(at, at + kind.length)
+                    yield record_batch(EDGES, anchor=np.repeat(anchor, count),
+                                       id=np.repeat(doc, count), span=start * SPAN_BASE + 1,
+                                       symbols=[None] * len(at), whole=whole.view(np.int64))
     return run
 
 
@@ -192,6 +211,15 @@ def _compared(kind: Windows):
     return run
 
 
+def _equal_windows(windows: DataFrame, keep_first: bool) -> DataFrame:
+    """``id, span`` of the windows whose fingerprint occurs elsewhere, or earlier."""
+    place = F.struct("id", "span")
+    places = (windows.groupBy("anchor", "whole")
+              .agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last"))
+    found = windows.join(places, ["anchor", "whole"])
+    return (found.where(place != F.col("first")) if keep_first else found).select("id", "span")
+
+
 def repeated_windows(df: DataFrame, id_col: str, text_col: str, kind: Windows) -> DataFrame:
     """``id, text, spans``: every document with the spans of its windows that
     repeat; with ``keep_first``, a window's first occurrence (smallest id, then
@@ -210,17 +238,20 @@ def repeated_windows(df: DataFrame, id_col: str, text_col: str, kind: Windows) -
         ends = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         marks = marks.withColumn("again", F.col("known") | (F.last("nth").over(ends) > 1))
     anchors = Window.partitionBy("anchor")
-    marks = marks.withColumn("kinds", F.min("stretch").over(anchors) != F.max("stretch").over(anchors))
+    marks = (marks.withColumn("kinds", F.min("stretch").over(anchors) != F.max("stretch").over(anchors))
+             .withColumn("split", F.count_if(F.col("nth") == 1).over(anchors) > ANCHOR_ROWS))
     marks = written(marks.where("again OR (kinds AND nth = 1)")
-                    .select("id", "span", "anchor", "again",
+                    .select("id", "span", "anchor", "again", "split",
                             (F.col("kinds") & (F.col("nth") == 1)).alias("open")), "repeats")
     asked = (marks.where("open").groupBy("id")
-             .agg(F.collect_set(F.struct("anchor", "span")).alias("asked")))
-    edges = (docs.join(asked, "id").mapInArrow(_symbol_rows(kind),
-                                               "anchor long, id long, span long, symbols binary")
-             .repartition("anchor").sortWithinPartitions("anchor", "id", "span")
-             .mapInArrow(_compared(kind), "id long, span long"))
-    spans = (marks.where("again").select("id", "span").unionByName(edges)
+             .agg(F.collect_set(F.struct("anchor", "span", "split")).alias("asked")))
+    edges = written(docs.join(asked, "id").mapInArrow(
+        _edge_rows(kind), "anchor long, id long, span long, symbols binary, whole long"), "edges")
+    compared = (edges.where("whole IS NULL").select("anchor", "id", "span", "symbols")
+                .repartition("anchor").sortWithinPartitions("anchor", "id", "span")
+                .mapInArrow(_compared(kind), "id long, span long"))
+    equal = _equal_windows(edges.where("whole IS NOT NULL"), kind.keep_first)
+    spans = (marks.where("again").select("id", "span").unionByName(compared).unionByName(equal)
              .groupBy("id").agg(F.collect_list("span").alias("spans")))
     return docs.join(spans, "id", "left")
 
