@@ -23,3 +23,10 @@ def test_equals_all_products(spark):
                                         block=block).collect()} == expected
     assert top_k(df.limit(0), F.lit(True)).count() == 0
     assert top_k(df.where("vec_id < 3"), F.lit(True)).count() == 6
+
+
+def test_repeated_queries_leave_their_places_to_others(spark):
+    rows = [(0, [9.0, 1.0])] * 8 + [(i, [float(i), 1.0]) for i in range(1, 7)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    got = top_k(df, df.vec_id == 0, k=3).orderBy("rank").collect()
+    assert [(r.query_id, r.vec_id) for r in got] == [(0, 6), (0, 5), (0, 4)]

@@ -67,10 +67,9 @@ def _scored(block, k: int):
                     vectors = flat[ends[rows][:, None] + np.arange(size)]
                     scores = np.zeros((len(asked), len(rows)), np.int64)
                     add_postings(scores, np.stack([queries[a] for a in asked]), vectors)
-                    chosen = best(scores, ids[rows], k + 1)  # the query itself may be one
-                    q, v = np.nonzero(chosen)
-                    other = query_ids[asked[q]] != ids[rows[v]]
-                    q, v = q[other], v[other]
+                    own = query_ids[asked][:, None] == ids[rows]
+                    scores[own] = np.iinfo(np.int64).min + 1  # behind every other row
+                    q, v = np.nonzero(best(scores, ids[rows], k) & ~own)
                     yield record_batch(SCORED, query_id=query_ids[asked[q]], vec_id=ids[rows[v]],
                                        score=scores[q, v])
     return run
@@ -91,13 +90,14 @@ def top_k(df: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col: s
     other row of the same length.  Components are scaled to whole numbers, so that
     scores are exact; ties go to the smaller id.  Vectors that are null or hold
     null, infinite or NaN components take no part; rows without an id neither.
+    A query id that is repeated counts as one query and never matches itself.
     """
     spark = df.sparkSession
     on_executors(spark)
     rows = (df.select(df[id_col].cast("long").alias("id"),
                       whole_numbers(df[vector_col], scale).alias("v"), is_query.alias("asked"))
             .where("id IS NOT NULL AND v IS NOT NULL"))
-    queries = rows.where("asked")
+    queries = rows.where("asked").groupBy("id").agg(F.min("v").alias("v"))
     blocks = -(-queries.count() // block) or 1
     found = None
     for b in range(blocks):
