@@ -31,11 +31,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     A character that a cut splits goes as a whole.
     """
-    cut = suffix_dedup.cut_repeats(docs)
-    text = F.expr("make_valid_utf8(CAST(kept AS STRING))")
-    text = F.when(F.col("n_removed") > 0, F.replace(text, F.lit("�"), F.lit(""))).otherwise(text)
+    cut = suffix_dedup.cut_repeats(docs, characters=True)
     return (docs.select("doc_id", "lang", "source")
-            .join(cut.select(F.col("id").alias("doc_id"), text.alias("text")), "doc_id")
+            .join(cut.select(F.col("id").alias("doc_id"), F.col("kept").cast("string").alias("text")), "doc_id")
             .select("doc_id", "text", "lang", "source", F.length("text").alias("n_chars")))
 
 

@@ -3,6 +3,14 @@ import corpus_pipeline
 ITEM = "which of these ten quite plain words would ever stand here twice"
 
 
+def test_cuts_keep_replacement_characters_of_the_text(spark):
+    shared = "é" + "".join(str(i * i) for i in range(60))  # è starts with the same byte
+    docs = [(1, "x" + shared + "é", "en", "s"), (2, "own \ufffd text " + shared + "è", "en", "s")]
+    df = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, df, "").collect()}
+    assert kept == {1: docs[0][1], 2: "own \ufffd text "}
+
+
 def test_stages_take_effect(spark, tmp_path):
     text = lambda seed: " ".join(f"w{seed}x{i}" for i in range(120))
     docs = [(1, text(1)), (2, text(1)), (3, text(3)), (4, text(4) + " " + text(3)[:300] + " é"),

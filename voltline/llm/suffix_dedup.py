@@ -58,7 +58,7 @@ def byte_windows(length: int) -> Windows:
                    keep_first=True)
 
 
-def _cut(length: int):
+def _cut(length: int, characters: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in range(0, len(batch), 256):
@@ -70,6 +70,9 @@ def _cut(length: int):
                     kept, removed, runs = text, 0, 0
                     if spans:
                         gone = covered(len(text), np.array(spans), length)
+                        if characters:
+                            nth = np.cumsum(np.frombuffer(text, np.uint8) & 0xC0 != 0x80)
+                            gone = (np.bincount(nth, gone) > 0)[nth]
                         kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
                         removed = int(gone.sum())
                         runs = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
@@ -80,17 +83,18 @@ def _cut(length: int):
 
 
 def cut_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                length: int = WINDOW_BYTES) -> DataFrame:
+                length: int = WINDOW_BYTES, characters: bool = False) -> DataFrame:
     """``id, kept, n_bytes, n_removed, n_spans`` for every document.
 
     Each byte that lies in a string of ``length`` bytes which also starts
     earlier (in a document with a smaller id, or further left in the same one)
     is removed; ``kept`` holds the remaining UTF-8 bytes.  Strings are judged on
     the input.  Null and short texts stay as they are; an exact copy of a
-    document of at least ``length`` bytes loses everything.
+    document of at least ``length`` bytes loses everything.  With ``characters``,
+    a character that a cut would split is removed whole.
     """
     return (repeated_windows(df, id_col, text_col, byte_windows(length))
-            .mapInArrow(_cut(length), "id long, kept binary, n_bytes long, n_removed long, "
+            .mapInArrow(_cut(length, characters), "id long, kept binary, n_bytes long, n_removed long, "
                                       "n_spans long"))
 
 
