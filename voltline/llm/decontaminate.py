@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltline.llm import hashing
 from voltline.llm.common import id_text, on_executors, record_batch, text_buffers, text_chunks
-from voltline.llm.hashing import BYTE_CODES, Runs, words
+from voltline.llm.hashing import words
 
 WINDOW_WORDS = 10
 #: Benchmark text that is broadcast at once; a larger benchmark takes several blocks.
@@ -36,7 +37,7 @@ def word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     """The lower-cased words' codes and their offsets per row."""
     data = LOWER[data]
     starts, ends, rows = words(data, offsets, WORD_BYTES)
-    return Runs(BYTE_CODES[data])(starts, ends), rows
+    return hashing.word_codes(data, starts, ends), rows
 
 
 class Suffixes:

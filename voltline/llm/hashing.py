@@ -4,6 +4,9 @@ A run's fingerprint is a polynomial in an odd base modulo 2**64, taken from
 prefix sums, so that the fingerprints of all windows of a text cost a few
 array operations.  Symbols are 64-bit codes: random ones for bytes, the
 word's own fingerprint for words.
+
+Two regular patterns of 1,024 symbols or more can share such a fingerprint.
+Windows are shorter; words may not be, so long ones are hashed one by one.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 from functools import lru_cache
 
 import numpy as np
+import xxhash
 
 BASE = 0x9E3779B97F4A7C15
 
@@ -72,6 +76,18 @@ def words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray
     return starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, offsets)
 
 
+#: Bytes of a word from which on it is hashed on its own.
+LONG_WORD = 64
+
+
+def word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit code for each word, the same wherever the word stands."""
+    codes = Runs(BYTE_CODES[data])(starts, ends)
+    for i in np.flatnonzero(ends - starts >= LONG_WORD):
+        codes[i] = xxhash.xxh64_intdigest(data[starts[i]:ends[i]].tobytes())
+    return codes
+
+
 #: Bytes outside white space (space and 0x09-0x0D).
 NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False

@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from voltline.llm import hashing
 from voltline.llm.common import record_batch, text_chunks
-from voltline.llm.hashing import BYTE_CODES, NOT_SPACE, Runs, words
+from voltline.llm.hashing import NOT_SPACE, words
 from voltline.llm.windows import Windows, covered, repeated_windows
 
 WINDOW_WORDS = 35
@@ -28,7 +29,7 @@ KEPT = pa.schema([("id", pa.int64()), ("kept", pa.string()), ("n_words", pa.int6
 
 def word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     starts, ends, rows = words(data, offsets, NOT_SPACE)
-    return Runs(BYTE_CODES[data])(starts, ends), rows
+    return hashing.word_codes(data, starts, ends), rows
 
 
 def leaves_of_deep_nodes(symbols: np.ndarray, starts: np.ndarray, groups: np.ndarray,
