@@ -1,6 +1,5 @@
 import os
 import random
-import unicodedata
 import zlib
 
 import numpy as np
@@ -8,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from voltline.llm.bpe import VOCABULARY, encode_texts
-from voltline.llm.token_files import read_tokens, token_file_index, write_tokens
+from voltline.llm.bpe import VOCABULARY, coder, encode_texts
+from voltline.llm.token_files import library_coder, read_tokens, token_file_index, write_tokens
 
 SCHEMA = "doc_id long, text string, id string, tokens int"
 
@@ -17,9 +16,7 @@ SCHEMA = "doc_id long, text string, id string, tokens int"
 def texts() -> list[str | None]:
     """Invented texts, with odd characters from all over Unicode."""
     rng = random.Random(3)
-    # Arabic Extended-B is younger than the library's Unicode tables.
-    chars = [chr(c) for c in range(1, 0x3100)
-             if unicodedata.category(chr(c)) != "Cn" and not 0x870 <= c < 0x8A0] + ["😀", "中", "é"]
+    chars = [chr(c) for c in range(1, 0x3100)] + ["😀", "中", "e\u0301"]
     out = [None, "", " \n", "aaaaaaa aaaaaaaaaaaa", "İSTANBUL ΣΑΣ ΟΔΟΣ.", "it's we'LL 'RE !'s 1234",
            "a<|endoftext|>b <|startoftext|><|endoftext|>", "banana" * 300, "%%% *** $$$ &&&"]
     for _ in range(120):
@@ -43,10 +40,27 @@ def test_encode_and_decode_equal_the_library(spark, library):
     assert encode_texts(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_token_files_hold_every_document_in_order(spark, library, tmp_path):
+def test_every_character_equals_the_library(library):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    words = [f"a{chr(c)}b'S{chr(c)}1" for c in range(1, 0x110000)
+             if not 0xD800 <= c < 0xE000 and not (0x20000 < c < 0xE0000 and c % 97)]
+    want = [e.ids for e in library.encode_batch(words, add_special_tokens=False)]
+    for encode in (coder(path)[0], library_coder(path)):
+        ids, ends = encode(words)
+        got = [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        assert [w for w, a, b in zip(words, got, want, strict=True) if a != b] == []
+        encode.forget()
+
+
+@pytest.mark.parametrize("most", [0, 10])
+def test_token_files_hold_every_document_in_order(spark, library, tmp_path, most):
     rows = [(i * 7 % 1000, t, "x", 1) for i, t in enumerate(texts())]
     path = str(tmp_path / "tokens")
-    write_tokens(spark.createDataFrame(rows, SCHEMA).repartition(4), path)
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", most)
+    try:
+        write_tokens(spark.createDataFrame(rows, SCHEMA).repartition(4), path)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
     got = {r.id: r for r in token_file_index(spark, path).collect()}
     start = 0
     for doc, text, *_ in sorted(rows):

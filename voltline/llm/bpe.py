@@ -138,7 +138,8 @@ def encode_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     ``vocabulary`` is a file's path that every executor can open (default:
     ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR`` names).  Null and empty
-    texts have no tokens.  ``decoded`` is null unless ``decode``.
+    texts have no tokens.  Rows with one id are encoded each on their own; rows without
+    an id are left out.  ``decoded`` is null unless ``decode``.
     """
     on_executors(df.sparkSession)
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)

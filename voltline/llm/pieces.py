@@ -8,15 +8,14 @@ distinct piece once and keeps the result.  The vocabulary is a file of the
 from __future__ import annotations
 
 import json
-import unicodedata
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import chain, count, islice
+from itertools import chain, count, groupby, islice
 
 import numpy as np
 import regex
-from tokenizers import normalizers
+from tokenizers import Tokenizer
 
 #: Words whose tokens a task remembers; then it starts afresh.
 REMEMBERED = 200_000
@@ -25,9 +24,8 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACE = regex.compile(f"[{WHITE}]+").split
 #: White space to Python's own split only.
 SEPARATOR = regex.compile(r"[\x1c-\x1f]").search
-
-MARK = regex.compile(r"\p{M}").search
-NFC = normalizers.NFC().normalize_str
+#: Beyond the Latin letters, Unicode versions differ: the library itself splits such words.
+BEYOND_LATIN = regex.compile(r"[^\x00-\u024f]").search
 
 
 @lru_cache(maxsize=2)
@@ -37,11 +35,7 @@ def read_vocabulary(path: str) -> dict:
 
 
 class Splitter:
-    """Text to pieces, as the vocabulary's file lays down.
-
-    Letters are those of the installed ``regex``; characters that its Unicode
-    version has and the ``tokenizers`` library's lacks may be split otherwise.
-    """
+    """Text to pieces, as the vocabulary's file lays down."""
 
     def __init__(self, vocabulary: dict):
         steps = vocabulary["normalizer"]["normalizers"]
@@ -53,20 +47,23 @@ class Splitter:
         self.special = {t["content"]: t["id"] for t in vocabulary["added_tokens"]}
         found = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
         self.parts = regex.compile(f"({found})").split if found else lambda text: [text]
+        steps_only = vocabulary | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
+        self.library = Tokenizer.from_str(json.dumps(steps_only))
 
     def __call__(self, text: str) -> list[str]:
-        """The pieces, line feeds among them.  Special tokens are pieces of their
-        own, found before anything else."""
+        """The pieces, line feeds among them where all is Latin.  Special tokens are
+        pieces of their own, found before anything else."""
+        plain = self.by_library if BEYOND_LATIN(text) else self.latin
         if len(parts := self.parts(text)) == 1:
-            return self.plain(text)
-        return [piece for part in parts
-                for piece in ([part] if part in self.special else self.plain(part))]
+            return plain(text)
+        return [piece for part in parts for piece in ([part] if part in self.special else plain(part))]
+
+    def latin(self, text: str) -> list[str]:
+        return self.pieces(text.lower())
 
-    def plain(self, text: str) -> list[str]:
-        # The library orders combining marks by older Unicode tables than Python.
-        text = NFC(text) if MARK(text) else unicodedata.normalize("NFC", text)
-        # Python alone has a final form of the Greek sigma, which depends on what follows.
-        return self.pieces(text.replace("Σ", "σ").lower())
+    def by_library(self, text: str) -> list[str]:
+        text = self.library.normalizer.normalize_str(text)
+        return [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)]
 
 
 def gather(ids: np.ndarray, ends: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,8 +115,14 @@ class PieceTokens:
                         np.cumsum([0, *map(len, known.values())]))
 
     def learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All words are split as one text, a line each."""
-        pieces = self.split("\n".join([*words, ""]))
+        """Latin words are split as one text, a line each."""
+        pieces: list[str] = []
+        for beyond, some in groupby(words, lambda word: not word.isascii() and BEYOND_LATIN(word) is not None):
+            if beyond:
+                for word in some:
+                    pieces += [*self.split(word), "\n"]
+            else:
+                pieces += self.split("\n".join([*some, ""]))
         ids, ends = self.pieces(pieces)
         lines = np.fromiter(map("\n".__eq__, pieces), bool, len(pieces))
         return ids, np.append(0, ends[1:][lines])

@@ -1,7 +1,8 @@
 """Token ids of documents as Parquet files for training.
 
 A file holds a stretch of documents in id order, one row each: ``id``,
-``first`` (tokens before it in the file), ``n_tokens`` and the list ``tokens``.
+``first`` (tokens that the same task wrote before it), ``n_tokens`` and the list
+``tokens``.
 Ids are dictionary encoded and counts delta encoded; row groups are small and
 pages have indexes, so that a reader who asks for some ids or only for the
 counts fetches just the pages that hold them.
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltline.llm.bpe import VOCABULARY, text_groups
+from voltline.llm.bpe import VOCABULARY, byte_characters, text_groups
 from voltline.llm.common import id_text, on_executors, record_batch
 from voltline.llm.pieces import PieceTokens, read_vocabulary
 from voltline.session import run_dir
@@ -51,13 +52,20 @@ def library_coder(path: str) -> PieceTokens:
     library.no_truncation()
     library.no_padding()
 
+    characters = byte_characters()
     model = read_vocabulary(path)["model"]
     last = np.zeros(library.get_vocab_size(), bool)  # tokens that end a piece
     last[[i for name, i in model["vocab"].items() if name.endswith(model["end_of_word_suffix"])]] = True
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = np.array(library.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids)
-        return ids, np.append(0, np.flatnonzero(last[ids]) + 1)
+        ends = np.append(0, np.flatnonzero(last[ids]) + 1)
+        if len(ends) == len(pieces) + 1:
+            return ids, ends
+        # A piece was split once more: encode them one by one.
+        each = [[t.id for t in library.model.tokenize("".join(characters[b] for b in piece.encode()))]
+                for piece in pieces]
+        return np.array([i for ids in each for i in ids]), np.cumsum([0, *map(len, each)])
 
     return PieceTokens(read_vocabulary(path), encode, REMEMBERED)
 
@@ -82,7 +90,8 @@ def write_tokens(df: DataFrame, path: str, id_col: str = "doc_id", text_col: str
                  vocabulary: str | None = None, end: int = END) -> None:
     """Encode every text, close it with the id ``end`` and write the files.
 
-    Null and empty texts have only the closing id.  ``vocabulary`` is as in
+    Null and empty texts have only the closing id.  Rows with one id stand next to
+    each other, in any order; rows without an id are left out.  ``vocabulary`` is as in
     ``bpe.encode_texts``.
     """
     on_executors(df.sparkSession)
@@ -117,12 +126,14 @@ def token_file_index(spark: SparkSession, path: str) -> DataFrame:
     tokens = read_tokens(spark, path)
     rows = (tokens.withColumn("file", F.col("_metadata.file_name"))
             .mapInArrow(_checksums, "id long, file string, first long, n_tokens long, ids_crc32 long"))
-    files = (tokens.select("id", "n_tokens", F.col("_metadata.file_name").alias("file"))
-             .groupBy("file").agg(F.min("id").alias("low"), F.sum("n_tokens").alias("size")))
-    before = Window.orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
-    files = files.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
+    files = (tokens.select("id", "first", "n_tokens", F.col("_metadata.file_name").alias("file"))
+             .groupBy("file").agg(F.min("id").alias("low"), F.min("first").alias("offset"),
+                                  F.sum("n_tokens").alias("size")))
+    before = Window.orderBy("low", "offset").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select("file", (F.coalesce(F.sum("size").over(before), F.lit(0))
+                                  - F.col("offset")).alias("shift"))
     return (rows.join(F.broadcast(files), "file")  # one row per file
-            .select("id", (F.col("before") + F.col("first")).alias("start"), "n_tokens", "ids_crc32"))
+            .select("id", (F.col("shift") + F.col("first")).alias("start"), "n_tokens", "ids_crc32"))
 
 
 def token_files_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -221,9 +221,16 @@ def _equal_windows(windows: DataFrame, keep_first: bool) -> DataFrame:
 
 
 def repeated_windows(df: DataFrame, id_col: str, text_col: str, kind: Windows) -> DataFrame:
-    """``id, text, spans``: every document with the spans of its windows that
-    repeat; with ``keep_first``, a window's first occurrence (smallest id, then
-    smallest start) doesn't count as one.  ``spans`` is null where none does."""
+    """``id, text, spans``: every document with its spans, null where no window repeats."""
+    return (id_text(df, id_col, text_col)
+            .join(repeated_spans(df, id_col, text_col, kind), "id", "left"))
+
+
+def repeated_spans(df: DataFrame, id_col: str, text_col: str, kind: Windows) -> DataFrame:
+    """``id, spans`` of the documents with windows that repeat; with ``keep_first``, a
+    window's first occurrence (smallest id, then smallest start) doesn't count as one.
+
+    Rows that share an id count as one document that is stored again."""
     on_executors(df.sparkSession)
     docs = id_text(df, id_col, text_col)
     kinds = Window.partitionBy("anchor", "stretch")
@@ -251,15 +258,14 @@ def repeated_windows(df: DataFrame, id_col: str, text_col: str, kind: Windows) -
                 .repartition("anchor").sortWithinPartitions("anchor", "id", "span")
                 .mapInArrow(_compared(kind), "id long, span long"))
     equal = _equal_windows(edges.where("whole IS NOT NULL"), kind.keep_first)
-    spans = (marks.where("again").select("id", "span").unionByName(compared).unionByName(equal)
-             .groupBy("id").agg(F.collect_list("span").alias("spans")))
-    return docs.join(spans, "id", "left")
+    return (marks.where("again").select("id", "span").unionByName(compared).unionByName(equal)
+            .groupBy("id").agg(F.collect_list("span").alias("spans")))
 
 
 def covered(size: int, spans: np.ndarray, length: int) -> np.ndarray:
     """Which of ``size`` symbols a repeated window covers."""
     start, count = np.divmod(spans, SPAN_BASE)
     edge = np.zeros(size + 1, np.int64)
-    np.add.at(edge, start, 1)
-    np.add.at(edge, start + count - 1 + length, -1)
+    np.add.at(edge, np.minimum(start, size), 1)  # a shorter text may share the id
+    np.add.at(edge, np.minimum(start + count - 1 + length, size), -1)
     return np.cumsum(edge[:-1]) > 0
