@@ -59,6 +59,11 @@ def period_date(path) -> Column:
     return F.try_to_date(F.concat(ym, F.lit("-01")), "yyyy-MM-dd")
 
 
+def plain_path(c) -> Column:
+    """A path or file name from ``_metadata``, which Spark writes as a URL, as it is stored."""
+    return F.try_url_decode(F.replace(_col(c), F.lit("+"), F.lit("%2B")))
+
+
 def month_label(as_of, months_back) -> Column:
     """``as_of``'s month minus ``months_back + 1`` months, as e.g. ``Mar 2024``."""
     start = F.trunc(_col(as_of).cast("date"), "month")

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltline.plans import (adoption, forecast, growth, history, ingest, makes,
-                            publish, quality)
+from voltline.plans import (adoption, archive, forecast, growth, history, ingest, makes,
+                            publish, quality, seasons)
 from voltline.schema import BEV
 from voltline.session import run_dir
 from voltline.sources.sinks import write_table
@@ -60,9 +60,9 @@ def fuel_history_job(spark, tables_dir):
     return history.fuel_history(w.registrations, w.countries)
 
 
-def fuel_mix_trend_job(spark, tables_dir):
+def fuel_mix_trend_job(spark, tables_dir, window: int = 3):
     w = Warehouse(spark, tables_dir)
-    return history.fuel_mix_trend(w.registrations, w.countries)
+    return history.fuel_mix_trend(w.registrations, w.countries, window)
 
 
 def rolling_monthly_totals_job(spark, tables_dir):
@@ -191,13 +191,12 @@ def make_market_share_job(spark, tables_dir, make: str | None = None, fuel: str
     return makes.make_market_share(w.registrations, w.countries, fuel, spellings, window)
 
 
-def export_market_share_csv_job(spark, tables_dir, make: str | None = None, fuel: str = BEV,
-                                window: int = 3):
-    """One CSV per make-reporting country of a manufacturer's market share."""
-    make = make or Warehouse(spark, tables_dir).make_aliases.agg(F.min("label")).first()[0] or "none"
-    share = make_market_share_job(spark, tables_dir, make, fuel, window)
-    return publish.export_market_share_csv(spark, share, run_dir(spark, "market_share_csv"),
-                                           make, fuel, window)
+def export_market_share_csv_job(spark, tables_dir, fuel: str = BEV, window: int = 3):
+    """One CSV per manufacturer label of its market share in all make-reporting countries."""
+    w = Warehouse(spark, tables_dir)
+    share = makes.make_label_market_share(w.registrations, w.countries, w.make_aliases, window)
+    return publish.export_market_share_csv(spark, share.where(F.col("fuel_type") == fuel), w.countries,
+                                           run_dir(spark, "market_share_csv"), fuel, window)
 
 
 def missing_countries_notice_job(spark, tables_dir):
@@ -220,16 +219,20 @@ def s_curve_job(spark, tables_dir, window: int = 3):
     return forecast.s_curve(series, window)
 
 
-def export_s_curve_csv_job(spark, tables_dir, window: int = 3):
-    """One CSV per country, and one for the world, of its adoption curve."""
-    return publish.export_s_curve_csv(spark, s_curve_job(spark, tables_dir, window),
-                                      run_dir(spark, "s_curve_csv"), window)
+def export_s_curve_csv_job(spark, tables_dir, months_back=(0,), as_of=None, window: int = 3,
+                           horizon: int = 60):
+    """One CSV per country, and one for the world, of its adoption curve and the chosen
+    backtests, labelled from ``as_of`` (default: the data's run date)."""
+    curves = s_curve_backtest_job(spark, tables_dir, months_back, as_of, window, horizon)
+    return publish.export_s_curve_csv(spark, curves, run_dir(spark, "s_curve_csv"), window)
 
 
-def s_curve_backtest_job(spark, tables_dir):
+def s_curve_backtest_job(spark, tables_dir, months_back=tuple(range(37)), as_of=None, window: int = 3,
+                         horizon: int = 60):
     """Every cut from 0 to 36 months, labelled from the data's run date."""
     regs, series = _series(spark, tables_dir)
-    return forecast.s_curve_backtest(series, as_of=quality.default_as_of(regs))
+    return forecast.s_curve_backtest(series, months_back, as_of or quality.default_as_of(regs), window,
+                                     horizon)
 
 
 def backtest_error_summary_job(spark, tables_dir):
@@ -258,11 +261,10 @@ def load_wide_feed_job(spark, tables_dir):
     return ingest.load_wide_feed(spark, lines, table, ingest.landed_run_date(lines))
 
 
-def export_fuel_mix_csv_job(spark, tables_dir):
-    """One CSV per served country (window 3, shares) in a fresh folder."""
-    w = Warehouse(spark, tables_dir)
-    trend = history.fuel_mix_trend(w.registrations, w.countries, window=3, as_share=True)
-    return publish.export_fuel_mix_csv(spark, trend, run_dir(spark, "fuel_mix_csv"), 3)
+def export_fuel_mix_csv_job(spark, tables_dir, window: int = 3):
+    """One CSV per served country of its fuel shares in a fresh folder."""
+    trend = fuel_mix_trend_job(spark, tables_dir, window)
+    return publish.export_fuel_mix_csv(spark, trend, run_dir(spark, "fuel_mix_csv"), window)
 
 
 def publish_api_documents_job(spark, tables_dir):
@@ -328,3 +330,41 @@ def landed_file_report_job(spark, tables_dir):
     w = Warehouse(spark, tables_dir)
     as_of = ingest.landed_run_date(w.csv_lines.select("path").union(w.sheet_rows.select("path")))
     return ingest.landed_file_report(w.csv_lines, w.sheet_rows, as_of)
+
+
+def adoption_lag_job(spark, tables_dir, window: int = 3):
+    return forecast.adoption_lag(s_curve_job(spark, tables_dir, window))
+
+
+def seasonal_adjustment_job(spark, tables_dir):
+    w = Warehouse(spark, tables_dir)
+    return seasons.seasonal_adjustment(w.registrations, w.countries)
+
+
+def nowcast_recent_months_job(spark, tables_dir, as_of: str = "2025-01-01"):
+    w = Warehouse(spark, tables_dir)
+    return seasons.nowcast_recent_months(w.registrations, w.countries, as_of)
+
+
+def registrations_forecast_job(spark, tables_dir):
+    w = Warehouse(spark, tables_dir)
+    return seasons.registrations_forecast(w.registrations, w.countries)
+
+
+def build_manufacturer_volumes_job(spark, tables_dir):
+    """Write every manufacturer's monthly volumes partitioned by country; return them read back."""
+    w = Warehouse(spark, tables_dir)
+    volumes = makes.manufacturer_volumes(w.registrations, w.make_totals, w.countries, w.make_aliases)
+    path = f"{run_dir(spark, 'manufacturer_volumes')}/manufacturer_volumes"
+    write_table(volumes, path, partition_by=["country"])
+    return spark.read.schema(volumes.schema).parquet(path).select(*volumes.columns)
+
+
+def workbook_reconciliation_job(spark, tables_dir):
+    return archive.workbook_reconciliation(Warehouse(spark, tables_dir).sheet_rows)
+
+
+def rebuild_from_archive_job(spark, tables_dir):
+    """Write both restored tables into a fresh folder; return their rows read back."""
+    w = Warehouse(spark, tables_dir)
+    return archive.rebuild_from_archive(spark, w.csv_lines, w.sheet_rows, run_dir(spark, "restored"))

@@ -22,7 +22,7 @@ from voltline.operators.topk import top_k
 from voltline.operators.windows import rolling_mean
 from voltline.plans.common import is_bev, served_rows
 from voltline.plans.history import category_sql
-from voltline.schema import BEV, FACT_COLUMNS, MAKE_SHARE_START
+from voltline.schema import BEV, FACT_COLUMNS, MAKE_SHARE_START, WORKBOOK_TOTAL_MARKER
 
 _MEASURE = ["country", "date", "fuel_type", "make", "registrations"]
 
@@ -181,6 +181,32 @@ def harmonised_registrations(regs: DataFrame, countries: DataFrame,
                  F.max("loaded_at").alias("last_loaded_at")))
 
 
+def manufacturer_volumes(regs: DataFrame, make_totals: DataFrame, countries: DataFrame,
+                         aliases: DataFrame) -> DataFrame:
+    """Each manufacturer's monthly registrations and share in every listed country.
+
+    Countries that report makes come from the facts, where repeated rows count once; the
+    others from the make table, where a revised figure replaces earlier ones.  Both tables
+    break down the same cars, so no country takes rows from both.  Rows without a make and
+    column totals are left out.
+    """
+    named = F.col("make").isNotNull() & (F.col("make") != WORKBOOK_TOTAL_MARKER)
+    loads = filter_supported(regs.select(*FACT_COLUMNS).where(named), countries, need_makes=True).distinct()
+    latest = F.max(F.struct("loaded_at", "registrations"))
+    totals = (filter_supported(make_totals.where(named), countries.where(~F.col("has_makes")))
+              .groupBy("country", "date", "make").agg(latest.alias("latest")))
+    rows = (loads.select("country", "date", "make", "registrations", F.lit("monthly_registrations").alias("source"))
+            .unionByName(totals.select("country", "date", "make", "latest.registrations",
+                                       F.lit("make_totals").alias("source"))))
+    spelled = checked_broadcast(aliases.select(F.col("alias").alias("make"), "label"))
+    volumes = (rows.join(spelled, "make", "left")
+               .groupBy("country", "date", F.coalesce("label", "make").alias("make"), "source")
+               .agg(F.sum("registrations").alias("registrations")))
+    month = F.sum("registrations").over(Window.partitionBy("country", "date"))
+    return volumes.select("country", "date", "make", "registrations",
+                          pct_share(F.col("registrations"), month).alias("share"), "source")
+
+
 def make_fuel_shares(regs: DataFrame, countries: DataFrame) -> DataFrame:
     """Every make's monthly share of each fuel's registrations, for the
     make-reporting countries; a NULL make is its own group."""
@@ -389,6 +415,22 @@ FROM (SELECT DISTINCT * FROM monthly_registrations
 LEFT JOIN make_aliases a ON r.make = a.alias GROUP BY ALL
 """
 
+MANUFACTURER_VOLUMES_SQL = """
+WITH f AS (SELECT DISTINCT * FROM monthly_registrations
+           WHERE country IN (SELECT country FROM countries WHERE has_makes)),
+t AS (SELECT *, row_number() OVER (PARTITION BY country, date, make
+                                   ORDER BY loaded_at DESC, registrations DESC NULLS LAST) AS n
+      FROM make_totals WHERE country IN (SELECT country FROM countries WHERE NOT has_makes)),
+u AS (SELECT country, date, make, registrations, 'monthly_registrations' AS source FROM f
+      UNION ALL SELECT country, date, make, registrations, 'make_totals' FROM t WHERE n = 1),
+g AS (SELECT u.country, u.date, coalesce(a.label, u.make) AS make, sum(u.registrations) AS registrations, source
+      FROM u LEFT JOIN make_aliases a ON u.make = a.alias
+      WHERE u.make IS NOT NULL AND u.make <> 'Total' GROUP BY ALL)
+SELECT country, date, make, registrations,
+       registrations / nullif(sum(registrations) OVER (PARTITION BY country, date), 0) * 100 AS share, source
+FROM g
+"""
+
 MAKE_FUEL_SHARES_SQL = f"""
 WITH g AS (SELECT country, date, fuel_type, make, sum(registrations) AS registrations
            FROM ({_MAKE_COUNTRIES}) x WHERE fuel_type IS NOT NULL GROUP BY 1, 2, 3, 4),

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from urllib.parse import unquote as url_unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from voltline.functions.scalar import plain_path
+from voltline.operators.joins import checked_broadcast
 from voltline.plans import forecast, growth, history, makes
 from voltline.plans.common import monthly_fuel_totals
 
@@ -60,8 +61,11 @@ def write_named_csv(spark: SparkSession, df: DataFrame, out_dir: str, name_col:
 
 def read_named_csv(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """Rows of every CSV file directly under ``out_dir`` with its file name."""
+    fs, jvm = _fs(spark, out_dir)
+    if not fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{out_dir}/*.csv")):
+        return spark.createDataFrame([], f"file_name STRING, {schema}")
     back = spark.read.schema(schema).options(**_CSV_OPTIONS).csv(f"{out_dir}/*.csv")
-    return back.select(F.col("_metadata.file_name").alias("file_name"), "*")
+    return back.select(plain_path("_metadata.file_name").alias("file_name"), "*")
 
 
 def export_fuel_mix_csv(spark: SparkSession, trend: DataFrame, out_dir: str,
@@ -91,29 +95,46 @@ def export_top_make_trend_csv(spark: SparkSession, trend: DataFrame, out_dir: st
                           "date DATE, make STRING, width STRING, registrations DOUBLE")
 
 
-def _export_by_country(spark: SparkSession, rows: DataFrame, out_dir: str, suffix: str,
-                       schema: str) -> DataFrame:
-    """One CSV file per country, ``<country>_<suffix>.csv``, with the columns of
-    ``schema``; returns the rows read back with their file name."""
-    named = rows.withColumn("file_name", F.concat("country", F.lit(f"_{suffix}.csv")))
-    write_named_csv(spark, named, out_dir, "file_name", [c.split()[0] for c in schema.split(", ")])
-    return read_named_csv(spark, out_dir, schema)
+def market_share_file_names(labels: DataFrame, countries: DataFrame, fuel: str, window: int) -> DataFrame:
+    """``label, file_name`` for every manufacturer label:
+    ``<label in lower case>_<fuel>_<countries>_rw<window>.csv``.
 
-
-def export_market_share_csv(spark: SparkSession, share: DataFrame, out_dir: str, make: str,
-                            fuel: str, window: int) -> DataFrame:
-    """Write each country's smoothed market share of one manufacturer as one CSV file,
-    ``<country>_<make>_<fuel>_rw<window>.csv``; signs in the names become ``_``."""
-    suffix = re.sub(r"[^\w.-]", "_", f"{make.lower()}_{fuel}_rw{window}")
-    return _export_by_country(spark, share, out_dir, suffix, "date DATE, mkt_share DOUBLE")
+    Signs that file systems refuse become ``_``; labels that would share a name are numbered.
+    """
+    keys = countries.where("has_makes").agg(
+        F.array_join(F.sort_array(F.collect_set("country")), "_")).scalar()
+    stem = F.regexp_replace(F.concat_ws("_", F.lower("label"), F.lit(fuel)), r"[\x00-\x1f/\\\\:*?\"<>|%#]", "_")
+    nth = F.row_number().over(Window.partitionBy("stem").orderBy("label"))
+    named = labels.select("label").distinct().withColumn("stem", stem).withColumn("nth", nth)
+    number = F.when(F.col("nth") == 1, "").otherwise(F.concat(F.lit("-"), F.col("nth").cast("string")))
+    return named.select("label", F.concat("stem", number, F.lit("_"), keys, F.lit(f"_rw{window}.csv"))
+                        .alias("file_name"))
 
 
-def export_s_curve_csv(spark: SparkSession, curve: DataFrame, out_dir: str,
-                       window: int) -> DataFrame:
-    """Write each series' adoption curve, with its projection, as one CSV file,
-    ``<country>_s_curve_rw<window>.csv``."""
-    return _export_by_country(spark, curve, out_dir, f"s_curve_rw{window}",
-                              "date DATE, kind STRING, share DOUBLE, fitted DOUBLE")
+def export_market_share_csv(spark: SparkSession, share: DataFrame, countries: DataFrame, out_dir: str,
+                            fuel: str, window: int) -> DataFrame:
+    """Write every manufacturer's smoothed market share in all countries as one CSV file
+    (``date,mkt_share,country``).  ``share`` has the columns ``label, country, date,
+    mkt_share``.  Returns the rows read back, with their label and file name."""
+    # One row per manufacturer label.
+    names = market_share_file_names(share.select("label"), countries, fuel, window).checkpoint()
+    write_named_csv(spark, share.join(checked_broadcast(names), "label"), out_dir, "file_name",
+                    ["date", "mkt_share", "country"])
+    back = read_named_csv(spark, out_dir, "date DATE, mkt_share DOUBLE, country STRING")
+    return back.join(checked_broadcast(names), "file_name").select(
+        "label", "file_name", "country", "date", "mkt_share")
+
+
+def export_s_curve_csv(spark: SparkSession, curves: DataFrame, out_dir: str, window: int) -> DataFrame:
+    """Write each series' adoption curve, with its backtests, as one CSV file,
+    ``<country>_s_curve_like_adoption_rw<window>.csv``; ``curves`` are rows of
+    ``forecast.s_curve_backtest``.  Returns the rows read back with their file name."""
+    schema = ("months_back INT, month_label STRING, date DATE, kind STRING, share DOUBLE, "
+              "fitted DOUBLE")
+    named = curves.withColumn("file_name", F.concat(
+        "country", F.lit(f"_s_curve_like_adoption_rw{window}.csv")))
+    write_named_csv(spark, named, out_dir, "file_name", [c.split()[0] for c in schema.split(", ")])
+    return read_named_csv(spark, out_dir, schema)
 
 
 def _field(name: str):
@@ -160,15 +181,15 @@ def _empty_json(*cols: str) -> str:
     return "{" + ",".join(f'"{c}":[]' for c in cols) + "}"
 
 
-def api_documents(regs: DataFrame, countries: DataFrame,
-                  summary: DataFrame) -> DataFrame:
+def api_documents(regs: DataFrame, countries: DataFrame, summary: DataFrame,
+                  totals: DataFrame | None = None) -> DataFrame:
     """The documents of every supported country (three, and two more where makes
     are reported; a view without rows gives empty lists), as
     ``(country, document, body)``: ``historicals``, ``top_makers``,
     ``table`` (trailing-year growth), ``table2`` (latest-month growth) and
     ``top_makers2`` (fuel mix of the top makes).  The monthly sums per fuel are
-    worked out once, for three of them."""
-    monthly = monthly_fuel_totals(regs, countries).checkpoint()
+    worked out once, for three of them; ``totals`` are such sums if they are stored."""
+    monthly = monthly_fuel_totals(regs if totals is None else totals, countries).checkpoint()
     docs = [
         ("historicals", history_document(history.fuel_history(monthly, countries))),
         ("top_makers", to_column_json(
@@ -200,23 +221,26 @@ def api_documents(regs: DataFrame, countries: DataFrame,
 
 
 def publish_api_documents(spark: SparkSession, regs: DataFrame, countries: DataFrame,
-                          summary: DataFrame, out_dir: str) -> DataFrame:
+                          summary: DataFrame, out_dir: str,
+                          totals: DataFrame | None = None) -> DataFrame:
     """Write the documents as JSON lines partitioned by document name and
     return them as read back."""
-    api_documents(regs, countries, summary).write.mode("overwrite") \
+    api_documents(regs, countries, summary, totals).write.mode("overwrite") \
         .partitionBy("document").json(out_dir)
     return spark.read.schema("country STRING, body STRING, document STRING").json(out_dir) \
         .select("country", "document", "body")
 
 
 EXPORT_MARKET_SHARE_CSV_SQL = f"""
-SELECT country || '_' || (SELECT regexp_replace(lower(min(label)), '[^\\w.-]', '_', 'g')
-                          FROM make_aliases) || '_BEV_rw3.csv' AS file_name, date, mkt_share
-FROM ({makes.MAKE_MARKET_SHARE_SQL}) t
+SELECT label, lower(label) || '_BEV_' || (SELECT string_agg(country, '_' ORDER BY country)
+                                          FROM countries WHERE has_makes) || '_rw3.csv' AS file_name,
+       country, date, mkt_share
+FROM ({makes.MAKE_LABEL_MARKET_SHARE_SQL}) t WHERE fuel_type = 'BEV'
 """
 
 EXPORT_S_CURVE_CSV_SQL = f"""
-SELECT country || '_s_curve_rw3.csv' AS file_name, date, kind, share, fitted
+SELECT country || '_s_curve_like_adoption_rw3.csv' AS file_name, CAST(0 AS INTEGER) AS months_back,
+       CAST(NULL AS VARCHAR) AS month_label, date, kind, share, fitted
 FROM ({forecast.S_CURVE_SQL}) t
 """
 

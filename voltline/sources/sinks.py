@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltline.operators.joins import anti_join_null_safe, checked_broadcast
+from voltline.sources.versions import VersionedTable
 
 
 def conform_schema(df: DataFrame, schema) -> DataFrame:
@@ -90,6 +91,24 @@ def append_unique(spark: SparkSession, df: DataFrame, path: str, keys,
     return new_rows
 
 
+def append_new(table: VersionedTable, df: DataFrame, keys, stored_filter=None) -> DataFrame:
+    """As :func:`append_unique`, for a versioned table: readers see all new rows or none.
+    Returns the appended rows."""
+    keys = list(keys)
+    candidates = df.dropDuplicates(keys).checkpoint()
+    first, last, countries = candidates.agg(
+        F.min("date"), F.max("date"), F.collect_set("country")).first()
+    if first is None:
+        return candidates
+    stored = table.read(countries, first, last)
+    if stored_filter is not None:
+        stored = stored.where(stored_filter)
+    new_rows = anti_join_null_safe(candidates, same_months(stored, candidates), keys).checkpoint()
+    if not new_rows.isEmpty():
+        table.append(new_rows)
+    return new_rows
+
+
 def same_months(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     """The stored rows of the candidates' countries and months."""
     first, last = candidates.agg(F.min("date"), F.max("date")).first()

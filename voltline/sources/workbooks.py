@@ -12,6 +12,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -27,6 +28,9 @@ _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _REF = re.compile(r"([A-Z]+)(\d+)")
 _WHOLE = re.compile(r"^-?\d+\.0+$")
 
+#: What decoding a broken workbook raises.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, ET.ParseError, KeyError, IndexError, ValueError, TypeError)
+
 SHEET_ROW_SCHEMA = StructType([
     StructField("path", StringType(), False),
     StructField("sheet", IntegerType(), False),
@@ -97,11 +101,15 @@ def decode_workbook(content: bytes, sheet: int = -1):
 
 
 def _decode_batches(batches, sheet: int):
+    """A file that is no workbook gives no rows."""
     for pdf in batches:
         out = []
         for path, content, modified in zip(pdf["path"], pdf["content"], pdf["modificationTime"]):
-            for pos, name, idx, cells in decode_workbook(bytes(content), sheet):
-                out.append((path, pos, name, idx, cells, modified))
+            try:
+                rows = list(decode_workbook(bytes(content), sheet))
+            except UNREADABLE:
+                continue
+            out += [(path, *row, modified) for row in rows]
         yield pd.DataFrame(out, columns=[f.name for f in SHEET_ROW_SCHEMA.fields])
 
 
@@ -115,9 +123,14 @@ def decode_workbooks(files: DataFrame, sheet: int = -1) -> DataFrame:
     return files.select("path", "content", "modificationTime").mapInPandas(run, SHEET_ROW_SCHEMA)
 
 
+def read_workbooks(spark: SparkSession, landed, sheet: int = -1) -> DataFrame:
+    """Sheet rows of the workbooks in a folder and its subfolders, or in a list of files."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+             .option("recursiveFileLookup", "true").load(landed))
+    return decode_workbooks(files, sheet)
+
+
 def scan_workbooks(spark: SparkSession, landing_dir: str, sheet: int = -1) -> DataFrame:
     """Every ``.xlsx`` file under ``landing_dir`` (recursively), read in one
     job: one row per stored row of each workbook's chosen sheet."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-             .option("recursiveFileLookup", "true").load(landing_dir))
-    return decode_workbooks(files, sheet)
+    return read_workbooks(spark, landing_dir, sheet)
