@@ -117,12 +117,16 @@ class PieceTokens:
     def learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Latin words are split as one text, a line each."""
         text = "\n".join([*words, ""])
-        if BEYOND_LATIN(text):
-            pieces = [piece for latin, some in groupby(words, lambda word: not BEYOND_LATIN(word))
-                      for part in (["\n".join([*some, ""])] if latin else some)
-                      for piece in [*self.split(part), *([] if latin else ["\n"])]]
-        else:
+        if not BEYOND_LATIN(text):
             pieces = self.split(text)
+        else:
+            pieces = []
+            for beyond, some in groupby(words, lambda word: BEYOND_LATIN(word) is not None):
+                if beyond:
+                    for word in some:
+                        pieces += [*self.split(word), "\n"]
+                else:
+                    pieces += self.split("\n".join([*some, ""]))
         ids, ends = self.pieces(pieces)
         lines = np.fromiter(map("\n".__eq__, pieces), bool, len(pieces))
         return ids, np.append(0, ends[1:][lines])
