@@ -1,5 +1,6 @@
 import pytest
 
+from voltline.llm import html_text
 from voltline.llm.html_text import extract_text, main_text
 
 BODY = "<p>A long sentence, with commas, and more. Another one follows it here.</p>"
@@ -71,3 +72,23 @@ def test_long_and_broken_pages_end(spark):
     got = {r.page_id: r.text for r in extract_text(df).collect()}
     assert got.keys() == set(range(5)) and got[4] == "" and got[2] == "x"
     assert extract_text(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("article", ["article", "section"])
+def test_path_scores_choose_the_article(monkeypatch, article):
+    entries = "<div>" + "<div>Short entry</div>" * 12 + "</div>"
+    page = f"<body>{entries}<{article}><h1>Title</h1>{BODY * 3}</{article}>{entries}</body>"
+    text = "\n".join(["Title", *["A long sentence, with commas, and more. Another one follows it here."] * 3])
+    assert main_text(page) == text
+    monkeypatch.setattr(html_text, "path_scores", lambda found: {b.path: 1.0 for b in found})
+    assert main_text(page) != text
+
+
+def test_path_scores_by_hand():
+    found = html_text.blocks("<div><p>Two words.<p>Four more words, here.</div><ul><li><a>Link</a></ul>")
+    paragraph, entry = ("div", "p"), ("ul", "li")
+    scores = html_text.path_scores(found)
+    length, marks = (10 + 22) / 2, (1 + 2) / 2
+    assert scores == pytest.approx({paragraph: (0.875 * length) ** 0.5 * (1 + min(0.875 * marks, 1)),
+                                    entry: (0.125 * length) ** 0.5 * (1 + 0.125 * marks)})
+    assert html_text.content_paths(found, 0.5) == {paragraph}

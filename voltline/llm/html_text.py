@@ -4,9 +4,10 @@ A tag path is the chain of elements from the root to a block of text.  Articles
 put much text and punctuation on few paths; menus and notices put little on
 many.  Per page, text length and punctuation are summed by path and set against
 the number of blocks there, smoothed with the neighbouring paths in page order,
-and fused into one score.  The article or main element with most of the score is
-the article.  Where a page marks none, it is the smallest element that holds the
-title and nearly all text.  All of its blocks are kept, however low their score.
+and fused into one score, which counts for more inside an article or main element.
+Paths that reach a share of the highest score hold the content.  The article is
+the smallest element with the title and nearly all of that content; all of its
+blocks are kept, however low their score.
 """
 
 from __future__ import annotations
@@ -22,12 +23,12 @@ from pyspark.sql import functions as F
 
 from voltline.llm.common import on_executors, record_batch
 
-#: Share of a page's score that a marked article holds at least.
-THRESHOLD = 0.6
-#: Share of the text outside links that an unmarked article holds at least.
+#: Share of the highest score from which on a path holds content.
+THRESHOLD = 0.25
+#: Share of the content that the article holds at least.
 NEARLY_ALL = 0.95
 #: Weight of paths that the page itself marks as its article.
-MARKED = 10
+MARKED = 4
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -161,56 +162,67 @@ def blocks(page: str) -> list[Block]:
 
 
 def path_scores(found: list[Block]) -> dict[tuple[str, ...], float]:
-    """Each path's share of the page: length and punctuation a block, smoothed and fused."""
+    """Each path's ratios, text length and punctuation a block, smoothed with the
+    neighbouring paths' and fused; paths that the page marks as its article weigh more."""
     sums: dict[tuple[str, ...], list[int]] = {}
-    for path, _, text, _ in found:
-        entry = sums.setdefault(path, [0, 0, 0])
-        entry[0] += len(text)
-        entry[1] += len(PUNCTUATION.findall(text))
+    for b in found:
+        entry = sums.setdefault(b.path, [0, 0, 0])
+        entry[0] += weight(b)
+        entry[1] += len(PUNCTUATION.findall(b.text))
         entry[2] += 1
     ratios = [(length / count, marks / count) for length, marks, count in sums.values()]
     scores = {}
-    for i, (path, (length, _, _)) in enumerate(sums.items()):
+    for i, path in enumerate(sums):
         near = ratios[max(0, i - 1):i + 2]
-        text, marks = (0.5 * ratios[i][k] + 0.5 * sum(r[k] for r in near) / len(near) for k in (0, 1))
-        scores[path] = length * text * (1 + marks) * (MARKED if ARTICLE & {*path} else 1)
-    total = sum(scores.values()) or 1
-    return {path: score / total for path, score in scores.items()}
+        text, marks = (0.75 * ratios[i][k] + 0.25 * sum(r[k] for r in near) / len(near) for k in (0, 1))
+        scores[path] = text ** 0.5 * (1 + min(marks, 1)) * (MARKED if ARTICLE & {*path} else 1)
+    return scores
 
 
-def marked_article(found: list[Block], threshold: float) -> list[Block]:
-    """The blocks of the outermost article or main element, if it holds most of the score."""
-    marked: dict[tuple[str, ...], float] = {}
-    for path, score in path_scores(found).items():
-        end = next((i for i, name in enumerate(path, 1) if name in ARTICLE), None)
-        if end:
-            marked[path[:end]] = marked.get(path[:end], 0) + score
-    best = max(marked, key=marked.get, default=())
-    return [b for b in found if b.path[:len(best)] == best] if marked.get(best, 0) >= threshold else []
+def weight(b: Block) -> int:
+    """Characters that count as text: links do in a marked article only."""
+    return len(b.text) if ARTICLE & {*b.path} else b.size
 
 
-def unmarked_article(found: list[Block]) -> list[Block]:
-    """The blocks of the smallest element that holds the title and nearly all text."""
+def content_paths(found: list[Block], threshold: float) -> set[tuple[str, ...]]:
+    """The paths that hold running text: those that reach a share of the highest score."""
+    scores = path_scores(found)
+    least = threshold * max(scores.values(), default=0)
+    return {path for path, score in scores.items() if score >= least}
+
+
+def article(found: list[Block], threshold: float) -> list[Block]:
+    """The blocks of the smallest element that holds the title and nearly all text on
+    content paths; what the page marks as its article isn't narrowed further."""
+    paths = content_paths(found, threshold)
+    marked = any(ARTICLE & {*path} for path in paths)
     # The title is the first heading of the highest rank.
-    title = min((b for b in found if b.path and b.path[-1] in HEADINGS),
-                key=lambda b: b.path[-1], default=None)
-    depth, least = 0, max(1, NEARLY_ALL * sum(b.size for b in found))
+    title = min((b for b in found if b.path and b.path[-1] in HEADINGS
+                 and (not marked or ARTICLE & {*b.path})), key=lambda b: b.path[-1], default=None)
+    depth, least = 0, max(1, NEARLY_ALL * sum(weight(b) for b in found if b.path in paths))
+
+    def place(b: Block) -> int | str:
+        """An element of a block's path; marked ones side by side are one article."""
+        return b.path[depth] if b.path[depth] in ARTICLE else b.elements[depth]
+
     while True:
-        inner: dict[int, int] = {}
+        inner: dict[int | str, int] = {}
         for b in found:
-            if len(b.path) > depth + 1 and b.path[depth] not in PARTS:
-                inner[b.elements[depth]] = inner.get(b.elements[depth], 0) + b.size
+            if b.path in paths and len(b.path) > depth and b.path[depth] not in PARTS and (
+                    len(b.path) > depth + 1 or b.path[depth] in ARTICLE):
+                inner[place(b)] = inner.get(place(b), 0) + weight(b)
         best = max(inner, key=inner.get, default=None)
-        if best is None or inner[best] < least or title and title.elements[depth] != best:
+        if best is None or inner[best] < least or title and place(title) != best:
+            return found
+        found = [b for b in found if len(b.path) > depth and place(b) == best]
+        if best in ARTICLE:
             return found
-        found = [b for b in found if len(b.path) > depth and b.elements[depth] == best]
         depth += 1
 
 
 def main_text(page: str, threshold: float = THRESHOLD) -> str:
     """The article's blocks, one a line."""
-    found = blocks(page)
-    return "\n".join(b.text for b in marked_article(found, threshold) or unmarked_article(found))
+    return "\n".join(b.text for b in article(blocks(page), threshold))
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
