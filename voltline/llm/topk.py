@@ -2,8 +2,9 @@
 
 Scores are accumulated term at a time: for each dimension, a query's weight times
 the postings of that dimension (the vectors that aren't zero there) is added into
-a dense array of scores.  Each task keeps the best of its vectors for every
-query, and a ranking over those gives the result.
+a dense array of scores.  Queries are dealt into blocks and vectors into slots; each
+pair of a block and a slot is scored on its own, on any executor.  It keeps the best
+of its vectors for every query, and a ranking over those gives the result.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 
 from voltline.llm.common import on_executors, record_batch
 
-#: Queries that are broadcast and scored at once.
+#: Queries that are scored at once, on average.
 BLOCK = 2048
-#: Vectors whose scores for a block of queries a task holds.
+#: Vectors in a slot, on average; they pass through a task in chunks of ``ROWS``.
+SLOT = 8192
 ROWS = 2048
 
 SCORED = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
@@ -49,29 +51,45 @@ def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return chosen
 
 
-def _scored(block, k: int):
+def _vectors(part: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and vectors, one matrix for each length of vector."""
+    ids, flat = np.asarray(part.column("id")), np.asarray(part.column("v").flatten())
+    sizes = np.asarray(pc.list_value_length(part.column("v")))
+    starts = np.cumsum(sizes) - sizes
+    for size in np.unique(sizes):
+        rows = np.flatnonzero(sizes == size)
+        yield ids[rows], flat[starts[rows][:, None] + np.arange(size)]
+
+
+def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Stretches of rows of one pair, queries and vectors apart, of at most ``ROWS`` rows."""
+    key = np.stack([np.asarray(batch.column(c).cast(pa.int64())) for c in ("block", "slot", "asks")])
+    cuts = np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1
+    for start, end in zip([0, *cuts], [*cuts, len(batch)], strict=True):
+        for row in range(start, end, ROWS):
+            yield batch.slice(row, min(ROWS, end - row))
+
+
+def _scored(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, queries = block.value
-        for batch in batches:
-            for row in range(0, len(batch), ROWS):
-                part = batch.slice(row, ROWS)
-                ids, sizes = np.asarray(part.column("id")), pc.list_value_length(part.column("v"))
-                flat = np.asarray(part.column("v").flatten())
-                sizes = np.asarray(sizes)
-                ends = np.append(0, np.cumsum(sizes))
-                for size in np.unique(sizes):  # vectors of one length only match each other
-                    rows, asked = np.flatnonzero(sizes == size), np.flatnonzero(
-                        [len(q) == size for q in queries])
-                    if not len(asked):
-                        continue
-                    vectors = flat[ends[rows][:, None] + np.arange(size)]
-                    scores = np.zeros((len(asked), len(rows)), np.int64)
-                    add_postings(scores, np.stack([queries[a] for a in asked]), vectors)
-                    own = query_ids[asked][:, None] == ids[rows]
-                    scores[own] = np.iinfo(np.int64).min + 1  # behind every other row
-                    q, v = np.nonzero(best(scores, ids[rows], k) & ~own)
-                    yield record_batch(SCORED, query_id=query_ids[asked[q]], vec_id=ids[rows[v]],
-                                       score=scores[q, v])
+        pair, queries = None, {}
+        for part in (p for batch in batches if len(batch) for p in _runs(batch)):
+            here = part.column("block")[0].as_py(), part.column("slot")[0].as_py()
+            if here != pair:
+                pair, queries = here, {}
+            for ids, vectors in _vectors(part):
+                size = vectors.shape[1]  # vectors of one length only match each other
+                if part.column("asks")[0].as_py():
+                    queries.setdefault(size, []).append((ids, vectors))
+                elif size in queries:
+                    for asked, weights in queries[size]:
+                        scores = np.zeros((len(asked), len(ids)), np.int64)
+                        add_postings(scores, weights, vectors)
+                        own = asked[:, None] == ids
+                        scores[own] = np.iinfo(np.int64).min + 1  # behind every other row
+                        q, v = np.nonzero(best(scores, ids, k) & ~own)
+                        yield record_batch(SCORED, query_id=asked[q], vec_id=ids[v],
+                                           score=scores[q, v])
     return run
 
 
@@ -98,15 +116,23 @@ def top_k(df: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col: s
                       whole_numbers(df[vector_col], scale).alias("v"), is_query.alias("asked"))
             .where("id IS NOT NULL AND v IS NOT NULL"))
     queries = rows.where("asked").groupBy("id").agg(F.min("v").alias("v"))
-    blocks = -(-queries.count() // block) or 1
-    found = None
-    for b in range(blocks):
-        part = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == b).select("id", "v").toArrow()
-        sent = spark.sparkContext.broadcast((np.array(part["id"]), [np.array(v, np.int64) for v in
-                                                                    part["v"].to_pylist()]))
-        scored = rows.select("id", "v").mapInArrow(_scored(sent, k),
-                                                   "query_id long, vec_id long, score long")
-        found = scored if found is None else found.unionByName(scored)
+    size, asked = rows.agg(F.count("*"), F.count_if("asked")).first()
+    blocks = -(-asked // block) or 1
+    slots = max(-(-size // SLOT), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def dealt(to: int) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(to)).cast("int")
+
+    def each(of: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(of - 1)))
+
+    pairs = (queries.select("id", "v", F.lit(True).alias("asks"), dealt(blocks).alias("block"),
+                            each(slots).alias("slot"))
+             .unionByName(rows.select("id", "v", F.lit(False).alias("asks"), each(blocks).alias("block"),
+                                      dealt(slots).alias("slot"))))
+    found = (pairs.repartition("block", "slot")
+             .sortWithinPartitions("block", "slot", F.desc("asks"))  # queries before vectors
+             .mapInArrow(_scored(k), "query_id long, vec_id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
