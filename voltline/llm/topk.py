@@ -130,7 +130,7 @@ def top_k(df: DataFrame, is_query: Column, id_col: str = "vec_id", vector_col: s
                             each(slots).alias("slot"))
              .unionByName(rows.select("id", "v", F.lit(False).alias("asks"), each(blocks).alias("block"),
                                       dealt(slots).alias("slot"))))
-    found = (pairs.repartition("block", "slot")
+    found = (pairs.repartition(slots, "block", "slot")  # a fixed number: small rows, much work
              .sortWithinPartitions("block", "slot", F.desc("asks"))  # queries before vectors
              .mapInArrow(_scored(k), "query_id long, vec_id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
