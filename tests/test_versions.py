@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from voltline.plans.changes import MONTHLY_TOTALS
 from voltline.session import run_dir
+from voltline.sources.sinks import append_new
 from voltline.sources.versions import VersionedTable
 from voltline.sources.wide_csv import read_landed_csv
 
@@ -80,3 +81,42 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(got) == 5003 and all(r.text == f"line {r.line_no}" for r in got)
     assert {r.path.rsplit("/", 1)[1] for r in got} == {"fetch-1.csv", "fetch 2.csv"}
+
+
+KEYS = ["country", "date", "fuel_type", "registrations"]
+
+
+def test_appends_read_stored_rows_for_possible_matches_only(spark, monkeypatch):
+    table = VersionedTable(spark, run_dir(spark, "versions"), MONTHLY_TOTALS, KEYS)
+    many = spark.range(20_000).select(
+        F.lit("de").alias("country"), F.lit(JAN).alias("date"), F.lit(None).cast("string").alias("fuel_type"),
+        F.col("id").cast("double").alias("registrations"), F.lit(1).cast("long").alias("n_rows"))
+    assert append_new(table, many, KEYS).count() == 20_000
+    reads = []
+    read = VersionedTable.read
+    monkeypatch.setattr(VersionedTable, "read", lambda self, *a: reads.append(a) or read(self, *a))
+    later = many.where("registrations < 50").withColumn("date", F.lit(MAR))
+    assert append_new(table, later, KEYS).count() == 50 and not reads
+    shifted = many.withColumn("registrations", F.col("registrations") + 10_000)  # half are stored
+    new = append_new(table, shifted.unionByName(later).unionByName(many.limit(0)), KEYS)
+    assert new.count() == 10_000 and reads == [(["de"], JAN, MAR)]
+    assert read(table).count() == read(table).distinct().count() == 30_050
+
+
+def test_few_new_keys_are_taken_for_stored_ones(spark):
+    table = VersionedTable(spark, run_dir(spark, "versions"), MONTHLY_TOTALS, KEYS)
+    numbers = spark.range(40_000).select(
+        F.lit("de").alias("country"), F.lit(JAN).alias("date"), F.lit("BEV").alias("fuel_type"),
+        F.col("id").cast("double").alias("registrations"), F.lit(1).cast("long").alias("n_rows"))
+    stored_half = F.col("registrations") % 2 == 0
+    table.append(numbers.where(stored_half))
+    found = table.maybe_stored(numbers, ["de"], JAN, JAN)
+    assert found.where(stored_half).count() == 20_000
+    assert found.where(~stored_half).count() < 20_000 * 0.02
+
+
+def test_loads_without_key_filters_are_compared(spark):
+    path = run_dir(spark, "versions")
+    VersionedTable(spark, path, MONTHLY_TOTALS).append(rows(spark, ("fi", JAN)))
+    table = VersionedTable(spark, path, MONTHLY_TOTALS, KEYS)
+    assert append_new(table, rows(spark, ("fi", JAN), ("fi", FEB)), KEYS).count() == 1

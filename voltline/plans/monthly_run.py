@@ -36,10 +36,10 @@ class MonthlyWarehouse:
     path: str
 
     def __post_init__(self):
-        def table(name, schema):
-            return VersionedTable(self.spark, f"{self.path.rstrip('/')}/{name}", schema)
-        self.facts = table("monthly_registrations", REGISTRATIONS)
-        self.makes = table("make_totals", MAKE_TOTALS)
+        def table(name, schema, keys=None):
+            return VersionedTable(self.spark, f"{self.path.rstrip('/')}/{name}", schema, keys)
+        self.facts = table("monthly_registrations", REGISTRATIONS, ingest.FUEL_KEYS)
+        self.makes = table("make_totals", MAKE_TOTALS, ingest.MAKE_KEYS)
         self.top_makers = table("top_makers", TOP_MAKERS)
         self.totals = table("monthly_totals", changes.MONTHLY_TOTALS)
         self.sketches = table("make_sketches", changes.MAKE_SKETCHES)

@@ -93,17 +93,26 @@ def append_unique(spark: SparkSession, df: DataFrame, path: str, keys,
 
 def append_new(table: VersionedTable, df: DataFrame, keys, stored_filter=None) -> DataFrame:
     """As :func:`append_unique`, for a versioned table: readers see all new rows or none.
-    Returns the appended rows."""
+    Returns the appended rows.
+
+    Stored rows are read only for the months of rows that the table's key filters take for
+    known ones.
+    """
     keys = list(keys)
-    candidates = df.dropDuplicates(keys).checkpoint()
-    first, last, countries = candidates.agg(
-        F.min("date"), F.max("date"), F.collect_set("country")).first()
+    new_rows = df.dropDuplicates(keys).checkpoint()
+    span = F.min("date"), F.max("date"), F.collect_set("country")
+    first, last, countries = new_rows.agg(*span).first()
     if first is None:
-        return candidates
-    stored = table.read(countries, first, last)
-    if stored_filter is not None:
-        stored = stored.where(stored_filter)
-    new_rows = anti_join_null_safe(candidates, same_months(stored, candidates), keys).checkpoint()
+        return new_rows
+    known = new_rows
+    if keys == table.keys:
+        known = table.maybe_stored(new_rows, countries, first, last).checkpoint()
+        first, last, countries = known.agg(*span).first()
+    if first is not None:
+        stored = table.read(countries, first, last)
+        if stored_filter is not None:
+            stored = stored.where(stored_filter)
+        new_rows = anti_join_null_safe(new_rows, same_months(stored, known), keys).checkpoint()
     if not new_rows.isEmpty():
         table.append(new_rows)
     return new_rows

@@ -6,6 +6,9 @@ month; writing the next list is the one step that switches readers over.  A run
 before it leaves the old rows, one that stops after it the new ones.  Files that no list
 names any more may be deleted by hand.
 
+A table with ``keys`` also has a filter of the keys in each load, by which
+:meth:`VersionedTable.maybe_stored` tells new rows from known ones.
+
 One writer at a time: a second one fails when it writes its list.
 """
 
@@ -19,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from voltline.sources.key_filters import maybe_stored, write_filter
+
 
 @dataclass(frozen=True)
 class File:
@@ -35,8 +40,8 @@ class File:
 class VersionedTable:
     """The table under ``path``; ``schema`` needs the columns ``country`` and ``date``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str] | None = None):
+        self.spark, self.path, self.schema, self.keys = spark, path.rstrip("/"), schema, keys
 
     def _fs(self, path: str):
         hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -64,14 +69,17 @@ class VersionedTable:
             out.close()
 
     def _write(self, rows: DataFrame) -> list[File]:
-        folder = f"data/{uuid.uuid4().hex}"
+        load = uuid.uuid4().hex
+        folder = f"data/{load}"
         columns = self.schema.fieldNames()
         # The hash lets a month that is too large for one task be split.
         (rows.select(*columns).repartitionByRange("country", "date", F.xxhash64(*columns))
          .sortWithinPartitions("country", "date").write.parquet(f"{self.path}/{folder}"))
+        written = self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
+        if self.keys:
+            write_filter(written, self.keys, load, f"{self.path}/keys/{load}")
         place = F.struct("country", F.coalesce(F.col("date").cast("string"), F.lit("")).alias("date"))
-        ranges = (self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
-                  .groupBy(F.col("_metadata.file_name").alias("name"))
+        ranges = (written.groupBy(F.col("_metadata.file_name").alias("name"))
                   .agg(F.min(place).alias("low"), F.max(place).alias("high")).collect())
         return [File(f"{folder}/{r.name}", tuple(r.low), tuple(r.high)) for r in ranges]
 
@@ -97,6 +105,19 @@ class VersionedTable:
             rows = rows.where(F.col("date") >= F.lit(first).cast("date"))
         return rows if last == "9999" else rows.where(F.col("date") <= F.lit(last).cast("date"))
 
+    def maybe_stored(self, rows: DataFrame, countries: list[str], first, last) -> DataFrame:
+        """Those of the rows, from some countries and a range of dates, whose keys may be
+        stored already; the stored rows aren't read.  All rows, if a load has no filter."""
+        loads = {f.name.split("/")[1] for f in self._latest()[1]
+                 if any(f.may_hold(c, str(first), str(last)) for c in countries)}
+        paths = [f"{self.path}/keys/{load}" for load in sorted(loads)]
+        if not paths:
+            return rows.limit(0)
+        if not self.keys or not all(fs.exists(p) for fs, p in map(self._fs, paths)):
+            return rows
+        keys = [F.col(k).cast(self.schema[k].dataType) for k in self.keys]
+        return maybe_stored(rows, keys, self.spark.read.parquet(*paths))
+
     def append(self, rows: DataFrame) -> None:
         number, files = self._latest()
         self._switch(number, files + self._write(rows))
