@@ -1,8 +1,8 @@
 """Merging a micro-batch of changed aggregates into a Parquet table.
 
 In update mode a micro-batch holds the new, complete values of the groups
-that changed.  Only the table partitions those groups fall in are
-rewritten: their current rows minus the changed keys (NULL keys equal), plus the changed
+that changed.  The table is partitioned by country and year, and only the
+partitions those groups fall in are read and rewritten: their current rows minus the changed keys (NULL keys equal), plus the changed
 rows that should exist.  The merged partitions are staged in the batch's
 folder beside the stream's progress and then swapped in with dynamic
 partition overwrite, which deletes a partition before it moves the new one
@@ -15,9 +15,16 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from voltline.operators.joins import anti_join_null_safe
-from voltline.sources.sinks import read_or_empty, replace_partitions, table_exists
+from voltline.operators.joins import anti_join_null_safe, checked_broadcast
+from voltline.sources.sinks import replace_partitions, table_exists
+
+PARTITION = ["country", "year"]
+
+
+def _with_year(df: DataFrame) -> DataFrame:
+    return df.withColumn("year", F.coalesce(F.year("date"), F.lit(0)))
 
 
 def _finished(spark: SparkSession, batch_dir: str) -> str | None:
@@ -39,31 +46,31 @@ def _delete_own(spark: SparkSession, path: str) -> None:
 
 
 def merge_partitions(spark: SparkSession, changed: DataFrame, table_path: str, keys,
-                     schema, batch_dir: str, partition_col: str = "country") -> None:
-    """Replace the rows of ``changed``'s keys in the table at ``table_path``.
+                     schema, batch_dir: str) -> None:
+    """Replace the rows of ``changed``'s keys in the table at ``table_path``,
+    whose ``schema`` has the columns ``country`` and ``date``.
 
     ``batch_dir`` is a folder of this batch alone, the same when it is replayed.
     Groups are only added or updated, never removed, so every touched
     partition receives rows and is swapped in whole.
     """
     if staged := _finished(spark, batch_dir):
-        replace_partitions(spark.read.schema(schema).parquet(staged), table_path, [partition_col])
+        replace_partitions(_with_year(spark.read.schema(schema).parquet(staged)), table_path, PARTITION)
         return
     changed = changed.select(*[f.name for f in schema.fields])
     if not table_exists(spark, table_path):
         # First batch: nothing stored yet, so the changed rows are the table.
-        replace_partitions(changed, table_path, [partition_col])
+        replace_partitions(_with_year(changed), table_path, PARTITION)
         return
     changed = changed.persist()
     try:
-        current = read_or_empty(spark, table_path, schema)
-        touched = changed.select(partition_col).distinct()
-        current = current.join(touched, partition_col, "left_semi")
-        survivors = anti_join_null_safe(current, changed, list(keys))
+        touched = checked_broadcast(_with_year(changed).select(*PARTITION).distinct())
+        current = spark.read.schema(schema).parquet(table_path).join(touched, PARTITION, "left_semi")
+        survivors = anti_join_null_safe(current, changed, list(keys)).select(*changed.columns)
         staging = f"{batch_dir}/{uuid.uuid4().hex}"
         survivors.unionByName(changed).write.parquet(staging)
         staged = spark.read.schema(schema).parquet(staging)
-        replace_partitions(staged, table_path, [partition_col])
+        replace_partitions(_with_year(staged), table_path, PARTITION)
         _delete_own(spark, staging)
     finally:
         changed.unpersist()
