@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from voltline.plans.changes import MONTHLY_TOTALS
 from voltline.session import run_dir
+from voltline.sources.key_filters import key_filter
 from voltline.sources.sinks import append_new
 from voltline.sources.versions import VersionedTable
 from voltline.sources.wide_csv import read_landed_csv
@@ -120,3 +121,10 @@ def test_loads_without_key_filters_are_compared(spark):
     VersionedTable(spark, path, MONTHLY_TOTALS).append(rows(spark, ("fi", JAN)))
     table = VersionedTable(spark, path, MONTHLY_TOTALS, KEYS)
     assert append_new(table, rows(spark, ("fi", JAN), ("fi", FEB)), KEYS).count() == 1
+
+
+def test_a_filter_block_is_built_in_one_place(spark):
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("make"))
+    plan = key_filter(rows, ["make"], "load")._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan.split("Exchange hashpartitioning(block")[-1]
+    assert "bitmap_construct_agg" in plan and "bitmap_construct_agg" not in before_shuffle

@@ -49,6 +49,13 @@ def rows_of(regs: DataFrame, months: DataFrame) -> DataFrame:
     return regs.join(checked_broadcast(months.select("country", "date")), ["country", "date"], "left_semi")
 
 
+def group_sums(regs: DataFrame, months: DataFrame) -> DataFrame:
+    """The given months' registrations and number of facts per fuel and make; every summary
+    can be worked out from them."""
+    return rows_of(regs, months).groupBy("country", "date", "fuel_type", "make").agg(
+        F.sum("registrations").alias("registrations"), F.count(F.lit(1)).alias("n_rows"))
+
+
 def refresh_top_makers(table: VersionedTable, regs: DataFrame, months: DataFrame) -> None:
     """Work out the top-makers summary of the given months anew, groups that are gone
     included."""
@@ -57,10 +64,11 @@ def refresh_top_makers(table: VersionedTable, regs: DataFrame, months: DataFrame
 
 
 def refresh_monthly_totals(table: VersionedTable, regs: DataFrame, months: DataFrame) -> None:
-    """Work out the given months' sums per fuel anew."""
+    """Work out the given months' sums per fuel anew, from facts or :func:`group_sums`."""
     months = months.select("country", "date")
+    n_rows = F.sum("n_rows") if "n_rows" in regs.columns else F.count(F.lit(1))
     table.replace(rows_of(regs, months).groupBy("country", "date", "fuel_type").agg(
-        F.sum("registrations").alias("registrations"), F.count(F.lit(1)).alias("n_rows")), months)
+        F.sum("registrations").alias("registrations"), n_rows.alias("n_rows")), months)
 
 
 def refresh_make_sketches(table: VersionedTable, regs: DataFrame, months: DataFrame,

@@ -99,16 +99,28 @@ def load_workbooks(warehouse: MonthlyWarehouse, landing_dir: str, as_of) -> Data
 
 
 def refresh_summaries(warehouse: MonthlyWarehouse, months: DataFrame) -> None:
-    """Renew the summaries for the changed months; all months where there are none yet."""
-    facts = warehouse.facts.read()
-    regs = one_vocabulary(facts)
-    for table, refresh in ((warehouse.top_makers, changes.refresh_top_makers),
-                           (warehouse.totals, changes.refresh_monthly_totals),
-                           (warehouse.sketches, changes.refresh_make_sketches)):
-        stale = months if table.exists() else facts.select("country", "date").distinct()
-        stale = stale.where("date IS NOT NULL").checkpoint()
-        if not stale.isEmpty():
-            refresh(table, regs, stale)
+    """Renew the summaries for the changed months; for all months if one isn't there yet.
+
+    The months' facts are read once, for all summaries.
+    """
+    if not all(t.exists() for t in (warehouse.top_makers, warehouse.totals, warehouse.sketches)):
+        months = warehouse.facts.read().select("country", "date").distinct()
+    stale = months.where("date IS NOT NULL").checkpoint()
+    countries, first, last = stale.agg(F.collect_set("country"), F.min("date"), F.max("date")).first()
+    if first is not None:
+        sums = changes.group_sums(one_vocabulary(warehouse.facts.read(countries, first, last)), stale).checkpoint()
+        changes.refresh_top_makers(warehouse.top_makers, sums, stale)
+        changes.refresh_monthly_totals(warehouse.totals, sums, stale)
+        changes.refresh_make_sketches(warehouse.sketches, sums, stale)
+
+
+def latest_make_facts(warehouse: MonthlyWarehouse, countries: DataFrame) -> DataFrame:
+    """The facts of countries that report makes, from the first month on that is the latest
+    of one of them; older files aren't opened."""
+    latest = (warehouse.totals.read().join(countries.where("has_makes"), "country", "left_semi")
+              .groupBy("country").agg(F.max("date").alias("date")))
+    names, first = latest.agg(F.collect_set("country"), F.min("date")).first()
+    return warehouse.facts.read(names, first)
 
 
 def monthly_run(spark: SparkSession, landing_dir: str, warehouse_dir: str, countries: DataFrame,
@@ -129,6 +141,7 @@ def monthly_run(spark: SparkSession, landing_dir: str, warehouse_dir: str, count
         totals = warehouse.totals.read()
         write_table(adoption.world_adoption(adoption.bev_adoption(totals, countries)),
                     f"{base}/world_adoption")
-        publish.publish_api_documents(spark, one_vocabulary(warehouse.facts.read()), countries,
+        # With the totals at hand, only the latest months' makes are read from the facts.
+        publish.publish_api_documents(spark, one_vocabulary(latest_make_facts(warehouse, countries)), countries,
                                       warehouse.top_makers.read(), f"{base}/api_documents", totals)
     return ledger.latest_entries(spark, warehouse.files)

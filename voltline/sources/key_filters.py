@@ -24,13 +24,18 @@ def _bits(key: Column) -> list[Column]:
     return [F.pmod(F.xxhash64(key, F.lit(i)), F.lit(BLOCK_BITS)) for i in range(PROBES)]
 
 
-def write_filter(rows: DataFrame, keys: list[str], load: str, path: str) -> None:
-    """Write the filter ``load, blocks, block, bits`` of the rows' keys."""
+def key_filter(rows: DataFrame, keys: list[str], load: str) -> DataFrame:
+    """The filter ``load, blocks, block, bits`` of the rows' keys."""
     blocks = F.lit(rows.count() * BITS_PER_KEY // BLOCK_BITS + 1)
-    key = F.xxhash64(*keys)
-    (rows.select(_block(key, blocks).alias("block"), F.explode(F.array(*_bits(key))).alias("bit"))
-     .groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits"))
-     .select(F.lit(load).alias("load"), blocks.alias("blocks"), "block", "bits").write.parquet(path))
+    # A block's keys come together first: a task that built a part of every block would
+    # write as many bytes as the whole filter has.
+    placed = rows.select(F.xxhash64(*keys).alias("key")).select(
+        "key", _block(F.col("key"), blocks).alias("block")).repartition("block")
+    probes = [F.bitmap_construct_agg(bit) for bit in _bits(F.col("key"))]
+    return (placed.groupBy("block").agg(F.array(*probes).alias("probes"))
+            .select("block", F.explode("probes").alias("bits"))
+            .groupBy("block").agg(F.bitmap_or_agg("bits").alias("bits"))
+            .select(F.lit(load).alias("load"), blocks.alias("blocks"), "block", "bits"))
 
 
 def maybe_stored(rows: DataFrame, keys: list[Column], filters: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from voltline.sources.key_filters import maybe_stored, write_filter
+from voltline.sources.key_filters import key_filter, maybe_stored
 
 
 @dataclass(frozen=True)
@@ -77,10 +77,12 @@ class VersionedTable:
          .sortWithinPartitions("country", "date").write.parquet(f"{self.path}/{folder}"))
         written = self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
         if self.keys:
-            write_filter(written, self.keys, load, f"{self.path}/keys/{load}")
+            key_filter(written, self.keys, load).write.parquet(f"{self.path}/keys/{load}")
         place = F.struct("country", F.coalesce(F.col("date").cast("string"), F.lit("")).alias("date"))
-        ranges = (written.groupBy(F.col("_metadata.file_name").alias("name"))
-                  .agg(F.min(place).alias("low"), F.max(place).alias("high")).collect())
+        # A file's few months first, without sorting its rows.
+        months = written.select(F.col("_metadata.file_name").alias("name"), "country", "date").distinct()
+        ranges = (months.groupBy("name").agg(F.min(place).alias("low"), F.max(place).alias("high"))
+                  .collect())
         return [File(f"{folder}/{r.name}", tuple(r.low), tuple(r.high)) for r in ranges]
 
     def _read(self, files: list[File]) -> DataFrame:
